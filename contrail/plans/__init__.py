@@ -1 +1,18 @@
 """Reports: each takes input DataFrames and returns a lazy result DataFrame."""
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str | None:
+    """Plain SQL (DuckDB dialect) stating what the job ``name`` returns, if there is one.
+
+    The SQL reads tables by their names (legs, passengers, ...) and serves
+    as an independent statement of each report's result in the tests.
+    """
+    path = resources.files(__package__) / f"{name}.sql"
+    return path.read_text() if path.is_file() else None
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
