@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import activity, companions, quality, reports
+from contrail.plans import activity, companions, network, quality, reports
 from contrail.session import scratch_path
 from contrail.sources import csv_io, tables
 from contrail.sources import lines as line_parsing
@@ -236,3 +236,25 @@ def domestic_legs(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_code_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return quality.country_code_spellings(_legs(spark, folder))
+
+
+# --- co-travel network ----------------------------------------------------------
+
+def travel_groups(spark: SparkSession, folder: str) -> DataFrame:
+    return network.travel_groups(_legs(spark, folder))
+
+
+def travel_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    return network.travel_group_sizes(_legs(spark, folder))
+
+
+def co_travel_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    return network.co_travel_triangles(_legs(spark, folder))
+
+
+def co_traveller_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return network.co_traveller_rank(_legs(spark, folder))
+
+
+def separation_hops(spark: SparkSession, folder: str) -> DataFrame:
+    return network.separation_hops(_legs(spark, folder))
