@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import activity, companions, network, quality, reports
+from contrail.plans import activity, companions, estimates, network, quality, reports
 from contrail.session import scratch_path
 from contrail.sources import csv_io, tables
 from contrail.sources import lines as line_parsing
@@ -258,3 +258,25 @@ def co_traveller_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 def separation_hops(spark: SparkSession, folder: str) -> DataFrame:
     return network.separation_hops(_legs(spark, folder))
+
+
+# --- estimates ----------------------------------------------------------------
+
+def approx_flights_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_flights_per_month(_legs(spark, folder))
+
+
+def approx_heavy_fliers(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_heavy_fliers(_legs(spark, folder))
+
+
+def approx_legs_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_legs_quantiles(_legs(spark, folder))
+
+
+def approx_companion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_companion_counts(_legs(spark, folder))
+
+
+def sample_legs(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.sample_legs(_legs(spark, folder))
