@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import activity, companions, estimates, network, quality, reports
 from contrail.session import scratch_path
-from contrail.sources import csv_io, tables
+from contrail import schemas
+from contrail.sources import csv_io, loading, tables
 from contrail.sources import lines as line_parsing
 
 RANGE_FROM = dt.date(2017, 1, 1)
@@ -280,3 +281,22 @@ def approx_companion_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_legs(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.sample_legs(_legs(spark, folder))
+
+
+# --- loading delivered files -----------------------------------------------------
+
+def _load(spark: SparkSession, lines: DataFrame, schema, target: str | None, name: str) -> DataFrame:
+    root = target or scratch_path(spark, name)
+    table = f"{root}/table"
+    loading.load_files(lines, schema, table, f"{root}/quarantine", f"{root}/manifest")
+    return loading.read_loaded(spark, table)
+
+
+def load_flight_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load delivered flight files into ``target``/table (rejects in ``target``/quarantine)."""
+    return _load(spark, tables.leg_lines(spark, folder), schemas.LEGS, target, "leg_load")
+
+
+def load_passenger_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load delivered passenger files into ``target``/table (rejects in ``target``/quarantine)."""
+    return _load(spark, tables.passenger_lines(spark, folder), schemas.PASSENGERS, target, "passenger_load")
