@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contrail.plans import activity, companions, estimates, network, quality, reports
 from contrail.session import scratch_path
+from contrail.streaming import feed
 from contrail import schemas
 from contrail.sources import csv_io, loading, tables
 from contrail.sources import lines as line_parsing
@@ -300,3 +301,34 @@ def load_flight_files(spark: SparkSession, folder: str, target: str | None = Non
 def load_passenger_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load delivered passenger files into ``target``/table (rejects in ``target``/quarantine)."""
     return _load(spark, tables.passenger_lines(spark, folder), schemas.PASSENGERS, target, "passenger_load")
+
+
+# --- the leg message feed (Structured Streaming) ---------------------------------------
+
+def feed_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Land the feed, one row per message with its earliest arrival."""
+    return feed.feed_ingest(spark, folder, target or scratch_path(spark, "feed_ingest"))
+
+
+def stream_flights_per_month(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return feed.stream_flights_per_month(spark, folder, target or scratch_path(spark, "stream_flights_per_month"))
+
+
+def stream_late_legs_per_day(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return feed.stream_late_legs_per_day(spark, folder, target or scratch_path(spark, "stream_late_legs_per_day"))
+
+
+def stream_most_frequent_fliers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return feed.stream_most_frequent_fliers(
+        spark, folder, tables.passengers(spark, folder), target or scratch_path(spark, "stream_most_frequent_fliers")
+    )
+
+
+def stream_shared_flights(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return feed.stream_shared_flights(spark, folder, target or scratch_path(spark, "stream_shared_flights"))
+
+
+def stream_longest_run_outside_uk(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    return feed.stream_longest_run_outside_uk(
+        spark, folder, target or scratch_path(spark, "stream_longest_run_outside_uk")
+    )

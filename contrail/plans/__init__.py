@@ -2,6 +2,8 @@
 
 from importlib import resources
 
+_SQL_PACKAGES = ("contrail.plans", "contrail.streaming")
+
 
 def reference_sql(name: str) -> str | None:
     """Plain SQL (DuckDB dialect) stating what the job ``name`` returns, if there is one.
@@ -9,10 +11,18 @@ def reference_sql(name: str) -> str | None:
     The SQL reads tables by their names (legs, passengers, ...) and serves
     as an independent statement of each report's result in the tests.
     """
-    path = resources.files(__package__) / f"{name}.sql"
-    return path.read_text() if path.is_file() else None
+    for package in _SQL_PACKAGES:
+        path = resources.files(package) / f"{name}.sql"
+        if path.is_file():
+            return path.read_text()
+    return None
 
 
 def reference_sql_names() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
+    return sorted(
+        p.name[:-4]
+        for package in _SQL_PACKAGES
+        for p in resources.files(package).iterdir()
+        if p.name.endswith(".sql")
+    )
