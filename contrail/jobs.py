@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import activity, companions, estimates, network, quality, reports
+from contrail.plans import activity, companions, estimates, network, quality, reports, segments
 from contrail.session import scratch_path
 from contrail.streaming import feed
 from contrail import schemas
@@ -332,3 +332,10 @@ def stream_longest_run_outside_uk(spark: SparkSession, folder: str, target: str
     return feed.stream_longest_run_outside_uk(
         spark, folder, target or scratch_path(spark, "stream_longest_run_outside_uk")
     )
+
+
+# --- segments ------------------------------------------------------------------------
+
+def passenger_travel_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers clustered (k-means) by frequency, destinations and co-travel."""
+    return segments.passenger_travel_segments(_legs(spark, folder))
