@@ -151,24 +151,33 @@ def home_arrivals(legs: DataFrame, home: str = "uk") -> DataFrame:
     return _legs_columns(legs.where(is_home("to", home)))
 
 
-def itineraries(legs: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def itineraries(
+    legs: DataFrame, num_partitions: int | None = None, max_group_rows: int | None = None
+) -> DataFrame:
     """Every leg with ``seq``, its position (1, 2, ...) in its passenger's travel order."""
-    return sequences.numbered(_legs_columns(legs), num_partitions=num_partitions).select(
+    numbered = sequences.numbered(_legs_columns(legs), num_partitions=num_partitions, max_group_rows=max_group_rows)
+    return numbered.select(
         "passengerId", "seq", "flightId", "from", "to", "date"
     )
 
 
-def runs_away(legs: DataFrame, home: str = "uk", num_partitions: int | None = None) -> DataFrame:
+def runs_away(
+    legs: DataFrame, home: str = "uk", num_partitions: int | None = None, max_group_rows: int | None = None
+) -> DataFrame:
     """Each passenger's legs cut at every arrival home: (passengerId, island, run)."""
-    return sequences.islands(legs, is_home("to", home), num_partitions=num_partitions).select(
+    return sequences.islands(
+        legs, is_home("to", home), num_partitions=num_partitions, max_group_rows=max_group_rows
+    ).select(
         "passengerId", "island", "run"
     )
 
 
-def trips_outside(legs: DataFrame, home: str = "uk", num_partitions: int | None = None) -> DataFrame:
+def trips_outside(
+    legs: DataFrame, home: str = "uk", num_partitions: int | None = None, max_group_rows: int | None = None
+) -> DataFrame:
     """Every run of consecutive non-home arrivals, with its length and first and last date."""
     return (
-        sequences.islands(legs, is_home("to", home), num_partitions=num_partitions)
+        sequences.islands(legs, is_home("to", home), num_partitions=num_partitions, max_group_rows=max_group_rows)
         .where(F.col("run") >= 1)
         .select("passengerId", "island", "run", "firstDate", "lastDate")
     )

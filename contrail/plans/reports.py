@@ -76,19 +76,27 @@ def most_frequent_fliers(legs: DataFrame, passengers: DataFrame, limit: int = 10
     )
 
 
-def longest_run_outside(legs: DataFrame, home: str = "uk", num_partitions: int | None = None) -> DataFrame:
+def longest_run_outside(
+    legs: DataFrame, home: str = "uk", num_partitions: int | None = None, max_group_rows: int | None = None
+) -> DataFrame:
     """Per passenger, the most consecutive legs not landing in ``home``, at least 1.
 
     Legs are in travel order (date, flightId, to, from; NULL first).  A leg
     lands home when ``lower(to) == lower(home)`` exactly; the origin is not
-    looked at, repeated rows and countries count again.
+    looked at, repeated rows and countries count again.  A passenger with
+    more than ``max_group_rows`` legs is split over several tasks
+    (:mod:`contrail.operators.sequences`).
     """
-    return sequences.longest_runs(legs, is_home("to", home), num_partitions=num_partitions)
+    return sequences.longest_runs(
+        legs, is_home("to", home), num_partitions=num_partitions, max_group_rows=max_group_rows
+    )
 
 
-def longest_run_outside_uk(legs: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def longest_run_outside_uk(
+    legs: DataFrame, num_partitions: int | None = None, max_group_rows: int | None = None
+) -> DataFrame:
     """:func:`longest_run_outside` with home ``uk``."""
-    return longest_run_outside(legs, "uk", num_partitions)
+    return longest_run_outside(legs, "uk", num_partitions, max_group_rows)
 
 
 def total_shared_flights(

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
+from contrail.session import path_exists
 from contrail.sources import lines as line_parsing
 
 FILE_KEY = "file_key"
@@ -30,10 +30,9 @@ def _file_key() -> F.Column:
 
 
 def _loaded_files(spark: SparkSession, manifest: str) -> DataFrame:
-    try:
+    if path_exists(spark, manifest):
         return spark.read.parquet(manifest).select("file")
-    except AnalysisException:
-        return spark.createDataFrame([], "file string")
+    return spark.createDataFrame([], "file string")
 
 
 def _write_by_file(df: DataFrame, path: str) -> None:

@@ -21,12 +21,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from contrail import schemas
 from contrail.functions import month_of
 from contrail.operators import cotravel
 from contrail.plans import reports
+from contrail.session import path_exists
 
 BATCH = "batch_id"
 FIELDS = ("passengerId", "flightId", "from", "to", "date")
@@ -44,10 +44,7 @@ def feed_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, sort_by: tuple[str, ...] = ()) -> None:
