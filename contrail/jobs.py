@@ -339,3 +339,8 @@ def stream_longest_run_outside_uk(spark: SparkSession, folder: str, target: str
 def passenger_travel_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Passengers clustered (k-means) by frequency, destinations and co-travel."""
     return segments.passenger_travel_segments(_legs(spark, folder))
+
+
+def rejected_passenger_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of delivered passenger files that do not fit the passenger schema."""
+    return quality.rejected_passenger_lines(tables.passenger_lines(spark, folder))
