@@ -124,17 +124,23 @@ def read_landed(spark: SparkSession, landed: str) -> DataFrame:
     return earliest_copies(df).select(*schemas.LEG_FEED.fieldNames())
 
 
-def feed_ingest(spark: SparkSession, folder: str, target: str, files_per_trigger: int | None = None) -> DataFrame:
+def feed_ingest(
+    spark: SparkSession, folder: str, target: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Land the feed into ``target``/legs, one row per message (earliest copy)."""
     landed = f"{target}/legs"
-    stream = feed_stream(spark, folder, files_per_trigger).writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, landed))
+    stream = feed_stream(spark, folder, files_per_trigger).writeStream.foreachBatch(
+        lambda df, bid: land_batch(df, bid, landed)
+    )
     _run(stream, f"{target}/checkpoint")
     return read_landed(spark, landed)
 
 
 # --- flights per month -------------------------------------------------------------
 
-def stream_flights_per_month(spark: SparkSession, folder: str, target: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_flights_per_month(
+    spark: SparkSession, folder: str, target: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Distinct flights per month of the year over the feed, kept in ``target``/result."""
     result = f"{target}/result"
     counts = (
@@ -246,16 +252,21 @@ def _update_pairs(batch: DataFrame, batch_id: int, members_path: str, deltas_pat
     new.unpersist()
 
 
-def stream_shared_flights(spark: SparkSession, folder: str, target: str, min_flights: int = 3, files_per_trigger: int | None = None) -> DataFrame:
+def stream_shared_flights(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    min_flights: int = 3,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
     """Pairs sharing at least ``min_flights`` row pairings over the feed.
 
     A late message pairs with every earlier member of its flight because the
     members of the flights it touches are read back from ``target``/members.
     """
     members_path, deltas_path = f"{target}/members", f"{target}/deltas"
-    stream = feed_stream(spark, folder, files_per_trigger).dropDuplicates(["msg_id"]).writeStream.foreachBatch(
-        lambda df, bid: _update_pairs(df, bid, members_path, deltas_path)
-    )
+    unique = feed_stream(spark, folder, files_per_trigger).dropDuplicates(["msg_id"])
+    stream = unique.writeStream.foreachBatch(lambda df, bid: _update_pairs(df, bid, members_path, deltas_path))
     _run(stream, f"{target}/checkpoint")
     deltas = _read(spark, deltas_path)
     if deltas is None:
@@ -272,7 +283,8 @@ def stream_shared_flights(spark: SparkSession, folder: str, target: str, min_fli
 def _update_runs(batch: DataFrame, batch_id: int, legs_path: str, runs_path: str) -> None:
     """Store the batch's legs and recompute the longest run of every passenger it touches."""
     spark = batch.sparkSession
-    _write_batch(batch.select(*[F.col(f"`{c}`") for c in FIELDS]), legs_path, batch_id, sort_by=("passengerId",))
+    legs = batch.select(*[F.col(f"`{c}`") for c in FIELDS])
+    _write_batch(legs, legs_path, batch_id, sort_by=("passengerId",))
     touched = batch.select("passengerId").distinct()
     history = _read(spark, legs_path).where(F.col(BATCH) <= batch_id)
     # NULL ids form one group too, so the semi-join matches NULL with NULL.
@@ -280,7 +292,9 @@ def _update_runs(batch: DataFrame, batch_id: int, legs_path: str, runs_path: str
     _write_batch(reports.longest_run_outside_uk(mine), runs_path, batch_id)
 
 
-def stream_longest_run_outside_uk(spark: SparkSession, folder: str, target: str, files_per_trigger: int | None = None) -> DataFrame:
+def stream_longest_run_outside_uk(
+    spark: SparkSession, folder: str, target: str, files_per_trigger: int | None = None
+) -> DataFrame:
     """Longest run outside the UK per passenger over the feed, legs in travel order.
 
     A late message can split or join runs, so every passenger touched by a
@@ -288,9 +302,8 @@ def stream_longest_run_outside_uk(spark: SparkSession, folder: str, target: str,
     passenger wins.
     """
     legs_path, runs_path = f"{target}/legs", f"{target}/runs"
-    stream = feed_stream(spark, folder, files_per_trigger).dropDuplicates(["msg_id"]).writeStream.foreachBatch(
-        lambda df, bid: _update_runs(df, bid, legs_path, runs_path)
-    )
+    unique = feed_stream(spark, folder, files_per_trigger).dropDuplicates(["msg_id"])
+    stream = unique.writeStream.foreachBatch(lambda df, bid: _update_runs(df, bid, legs_path, runs_path))
     _run(stream, f"{target}/checkpoint")
     runs = _read(spark, runs_path)
     if runs is None:
@@ -304,21 +317,27 @@ def stream_longest_run_outside_uk(spark: SparkSession, folder: str, target: str,
 ON_TIME_DAYS = 8
 
 
-def _on_time(df: DataFrame, days: int) -> F.Column:
-    deadline = F.to_timestamp(F.date_add(F.col("date"), days))
-    return F.col("date").isNotNull() & (F.col("sent_at") < deadline)
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def _on_time(days: int) -> F.Column:
+    """Sent before 00:00 UTC of the flight date plus ``days`` (epoch arithmetic, no time zone)."""
+    deadline = (F.unix_date(F.col("date")) + days).cast("long") * _MICROS_PER_DAY
+    return F.col("date").isNotNull() & (F.unix_micros(F.col("sent_at")) < deadline)
 
 
 def _update_days(batch: DataFrame, batch_id: int, target: str, days: int) -> None:
     spark = batch.sparkSession
     new = land_batch(batch, batch_id, f"{target}/legs").persist()
-    on_time = _on_time(new, days)
+    on_time = _on_time(days)
     _write_batch(new.where(~on_time), f"{target}/late", batch_id)
-    _write_batch(new.where(on_time).select("date", "passengerId"), f"{target}/on_time", batch_id, sort_by=("date",))
+    on_time_rows = new.where(on_time).select("date", "passengerId")
+    _write_batch(on_time_rows, f"{target}/on_time", batch_id, sort_by=("date",))
     # The feed arrives in sent_at order, so the batch's latest message is how
     # far the feed has reached.  A day closes once that passes its deadline:
     # no on-time message for it can follow.
-    last_closed = batch.agg(F.date_sub(F.to_date(F.max("sent_at")), days)).first()[0]
+    utc_day = F.floor(F.unix_micros(F.max("sent_at")) / _MICROS_PER_DAY).cast("int")
+    last_closed = batch.agg(F.date_from_unix_date(utc_day - days)).first()[0]
     if last_closed is not None:
         rows = _read(spark, f"{target}/on_time").where(
             (F.col(BATCH) <= batch_id) & (F.col("date") <= F.lit(last_closed))
