@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.plans import activity, companions, estimates, network, quality, reports, segments
+from contrail.plans import activity, companions, estimates, links, network, quality, reports, segments
 from contrail.session import scratch_path
 from contrail.streaming import feed
 from contrail import schemas
@@ -344,3 +344,10 @@ def passenger_travel_segments(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_passenger_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Data lines of delivered passenger files that do not fit the passenger schema."""
     return quality.rejected_passenger_lines(tables.passenger_lines(spark, folder))
+
+
+# --- link prediction --------------------------------------------------------------------
+
+def co_travel_link_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs predicted to travel together for the first time in the month after the data."""
+    return links.next_month_first_meetings(_legs(spark, folder))
