@@ -10,6 +10,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -149,9 +150,11 @@ def all_reports(
     """Run the five reports over one read of the inputs; write each to its folder.
 
     The inputs are persisted (memory, spilling to disk) so every report
-    reads the source once; lost blocks are recomputed from the source.
-    Rows are counted while they are written (``observe``), not by a second
-    pass.  Returns one row per report: report (folder name), rows.
+    reads the source once; lost blocks are recomputed from the source.  The
+    five writes are independent Spark jobs submitted together, so the
+    scheduler overlaps their stages.  Rows are counted while they are
+    written (``observe``), not by a second pass.  Returns one row per
+    report: report (folder name), rows.
     """
     legs = legs.select("passengerId", "flightId", "from", "to", "date").persist(StorageLevel.MEMORY_AND_DISK)
     passengers = passengers.persist(StorageLevel.MEMORY_AND_DISK)
@@ -163,11 +166,14 @@ def all_reports(
             "totalSharedFlights": total_shared_flights(legs, min_flights),
             "totalSharedFlightsInRange": total_shared_flights_in_range(legs, from_date, to_date, min_flights),
         }
-        counts = []
-        for name in REPORT_FOLDERS:
+        def write(name: str) -> tuple[str, int]:
             seen = Observation(name)
-            csv_io.write_report(results[name].observe(seen, F.count(F.lit(1)).alias("rows")), f"{output_root.rstrip('/')}/{name}")
-            counts.append((name, int(seen.get["rows"])))
+            observed = results[name].observe(seen, F.count(F.lit(1)).alias("rows"))
+            csv_io.write_report(observed, f"{output_root.rstrip('/')}/{name}")
+            return name, int(seen.get["rows"])
+
+        with ThreadPoolExecutor(max_workers=len(REPORT_FOLDERS)) as pool:
+            counts = list(pool.map(write, REPORT_FOLDERS))
     finally:
         legs.unpersist()
         passengers.unpersist()
