@@ -9,9 +9,11 @@ must equal the reference SQL over the whole feed.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -69,8 +71,6 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_stream_resumes_to_the_batch_answer(spark, feed_parts, tmp_path, name):
     source, parts = feed_parts
-    if name != "feed_ingest" and source.endswith("odd"):
-        pytest.skip("reports keep any one copy of a message; the odd feed has copies that differ")
     run = JOBS[name](spark, source)
     incoming, target = str(tmp_path / "incoming"), str(tmp_path / "target")
     os.makedirs(incoming)
@@ -89,3 +89,59 @@ def test_restart_with_no_new_files_changes_nothing(spark, feed_parts, tmp_path):
     first = normalized(tuple(r) for r in feed.feed_ingest(spark, incoming, target, 2).collect())
     again = normalized(tuple(r) for r in feed.feed_ingest(spark, incoming, target, 2).collect())
     assert first == again
+
+
+def _ts(text):
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+# Made-up feed messages: (msg_id, sent_at, passengerId, flightId, from, to, date).
+# File 1 lands message 1 naming passenger 10; file 2 brings an earlier copy of
+# message 1 naming passenger 11 on another flight and day, which supersedes it;
+# file 3 repeats a message with the same sent_at and adds a late leg.
+MADE_UP_FILES = [
+    [
+        (1, "2017-03-01T10:00:00", 10, 100, "fr", "uk", "2017-03-01"),
+        (2, "2017-03-01T10:05:00", 12, 100, "fr", "uk", "2017-03-01"),
+        (3, "2017-03-01T10:06:00", 13, 100, "fr", "de", "2017-03-01"),
+        (4, "2017-03-02T08:00:00", 12, 101, "uk", "fr", "2017-03-02"),
+        (5, "2017-03-02T08:01:00", 13, 101, "uk", "fr", "2017-03-02"),
+        (6, "2017-03-02T08:02:00", 10, 101, "uk", "fr", "2017-03-02"),
+    ],
+    [
+        (1, "2017-03-01T09:00:00", 11, 102, "es", "it", "2017-02-28"),
+        (7, "2017-03-03T07:00:00", 12, 102, "es", "it", "2017-03-03"),
+        (8, "2017-03-03T07:01:00", 13, 102, "es", "it", "2017-03-03"),
+        (9, "2017-03-03T07:02:00", 11, 100, "fr", "uk", "2017-03-01"),
+    ],
+    [
+        (7, "2017-03-03T07:00:00", 12, 102, "es", "it", "2017-03-03"),
+        (10, "2017-03-20T07:00:00", 12, 100, "fr", "uk", "2017-03-01"),
+        (11, "2017-03-20T07:01:00", 13, 103, None, None, None),
+        (12, "2017-03-20T07:02:00", None, 103, "pt", "uk", "2017-03-19"),
+    ],
+]
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_superseded_copies_are_retracted(spark, data_dir, tmp_path, name):
+    source = os.path.join(data_dir, "sf0.001")
+    incoming, target = tmp_path / "incoming", str(tmp_path / "target")
+    incoming.mkdir()
+    run = JOBS[name](spark, source)
+    for i, rows in enumerate(MADE_UP_FILES):
+        table = pa.table(
+            {
+                "msg_id": pa.array([r[0] for r in rows], pa.int64()),
+                "sent_at": pa.array([_ts(r[1]) for r in rows], pa.timestamp("us", tz="UTC")),
+                "passengerId": pa.array([r[2] for r in rows], pa.int64()),
+                "flightId": pa.array([r[3] for r in rows], pa.int64()),
+                "from": pa.array([r[4] for r in rows], pa.string()),
+                "to": pa.array([r[5] for r in rows], pa.string()),
+                "date": pa.array([None if r[6] is None else dt.date.fromisoformat(r[6]) for r in rows], pa.date32()),
+            }
+        )
+        pq.write_table(table, incoming / f"leg_feed_{i}.parquet")
+        got = run(str(incoming), target)
+    expected = _expected(source, str(incoming), name)
+    assert normalized(tuple(r) for r in got.collect()) == normalized(expected)
