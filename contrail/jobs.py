@@ -351,3 +351,8 @@ def rejected_passenger_lines(spark: SparkSession, folder: str) -> DataFrame:
 def co_travel_link_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs predicted to travel together for the first time in the month after the data."""
     return links.next_month_first_meetings(_legs(spark, folder))
+
+
+def passenger_name_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids whose detail rows spell one name in several ways (case or spacing only)."""
+    return quality.passenger_name_spellings(tables.passengers(spark, folder))

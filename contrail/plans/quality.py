@@ -93,3 +93,28 @@ def rejected_flight_lines(lines: DataFrame) -> DataFrame:
 def rejected_passenger_lines(lines: DataFrame) -> DataFrame:
     """Data lines of delivered passenger files that do not fit the passenger schema."""
     return line_parsing.rejected_lines(lines, schemas.PASSENGERS)
+
+
+def _plain_name(c: str) -> F.Column:
+    """A name lower-cased, trimmed and with inner runs of spaces made single."""
+    return F.lower(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
+
+
+def passenger_name_spellings(passengers: DataFrame) -> DataFrame:
+    """Ids whose detail rows spell one name in several ways (case or spacing only).
+
+    One row per non-null passengerId and plain name (lower-cased, trimmed,
+    single-spaced first and last name) written in at least two distinct raw
+    forms: spellings is the number of raw forms, rows the number of detail
+    rows.  These are spelling variants, not different people, and are the
+    part of :func:`conflicting_passenger_details` that cleaning can merge.
+    """
+    return (
+        passengers.where(F.col("passengerId").isNotNull())
+        .groupBy("passengerId", _plain_name("firstName").alias("firstName"), _plain_name("lastName").alias("lastName"))
+        .agg(
+            F.countDistinct(F.struct(F.col("firstName"), F.col("lastName"))).alias("spellings"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        .where(F.col("spellings") >= 2)
+    )

@@ -46,3 +46,8 @@ def test_date_bounds_reach_the_scan(spark, data_dir):
 def test_top_k_is_a_bounded_merge(spark, data_dir):
     plan = _plan(jobs.top_passengers(spark, os.path.join(data_dir, "sf0.001")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_longest_run_needs_one_exchange(spark, data_dir):
+    plan = _plan(jobs.longest_run_outside_uk(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 1
