@@ -165,3 +165,11 @@ def test_all_reports_counts_match(spark, data_dir, scratch):
     assert out["totalSharedFlights"] == jobs.total_shared_flights(spark, folder).count()
     back = csv_io.read_report(spark, os.path.join(scratch, "r", "mostFrequentFliers"), "mostFrequentFliers")
     assert back.count() == out["mostFrequentFliers"]
+
+
+def test_report_csv_round_trip_job(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "odd")
+    back = jobs.report_csv_round_trip(spark, folder, os.path.join(scratch, "pairs"))
+    direct = jobs.total_shared_flights_in_range(spark, folder)
+    assert back.schema == direct.schema
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in direct.collect())
