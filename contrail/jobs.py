@@ -79,50 +79,61 @@ def report_csv_round_trip(spark: SparkSession, folder: str, output: str | None =
 # --- building blocks of the core reports -----------------------------------
 
 def distinct_monthly_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (month of the year, flightId) pairs of the legs."""
     return reports.distinct_monthly_flights(_legs(spark, folder))
 
 
 def flights_per_passenger(spark: SparkSession, folder: str) -> DataFrame:
+    """Leg rows per passenger id (NULL id one group)."""
     return reports.flights_per_passenger(_legs(spark, folder))
 
 
 def top_passengers(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
+    """The ``limit`` passenger ids with most leg rows, before any join to names."""
     return reports.top_passengers(_legs(spark, folder), limit)
 
 
 def legs_in_range(
     spark: SparkSession, folder: str, from_date: dt.date = RANGE_FROM, to_date: dt.date = RANGE_TO
 ) -> DataFrame:
+    """Legs dated strictly between the two dates."""
     return activity.legs_in_range(_legs(spark, folder), from_date, to_date)
 
 
 def home_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs whose destination is exactly 'uk', any case."""
     return activity.home_arrivals(_legs(spark, folder))
 
 
 def co_traveller_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pairing of two leg rows on one flight, lower passenger id first."""
     return companions.co_traveller_rows(_legs(spark, folder))
 
 
 def in_range_co_traveller_rows(
     spark: SparkSession, folder: str, from_date: dt.date = RANGE_FROM, to_date: dt.date = RANGE_TO
 ) -> DataFrame:
+    """Pairings where only the lower-id row must lie strictly inside the date range."""
     return companions.in_range_co_traveller_rows(_legs(spark, folder), from_date, to_date)
 
 
 def runs_away(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passenger's legs cut at every UK arrival, with the non-UK legs of each run."""
     return activity.runs_away(_legs(spark, folder))
 
 
 def pair_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The weighted co-travel edge list: every pair with its row pairings."""
     return companions.pair_flight_counts(_legs(spark, folder))
 
 
 def longest_run_outside_country(spark: SparkSession, folder: str, home: str = "FR") -> DataFrame:
+    """Longest run of legs not landing in ``home`` (here France), per passenger."""
     return reports.longest_run_outside(_legs(spark, folder), home)
 
 
 def itineraries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every leg numbered 1, 2, 3... in its passenger's travel order."""
     return activity.itineraries(_legs(spark, folder))
 
 
@@ -139,148 +150,182 @@ def read_passenger_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_flight_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Data lines of delivered flight files that do not fit the leg schema."""
     return quality.rejected_flight_lines(tables.leg_lines(spark, folder))
 
 
 # --- traffic ----------------------------------------------------------------
 
 def flights_per_year_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct flights per calendar month, year kept."""
     return activity.flights_per_year_month(_legs(spark, folder))
 
 
 def legs_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Leg rows and distinct passengers per month of the year."""
     return activity.legs_per_month(_legs(spark, folder))
 
 
 def passengers_per_flight(spark: SparkSession, folder: str) -> DataFrame:
+    """Leg rows, distinct passengers and first and last date of every flight."""
     return activity.passengers_per_flight(_legs(spark, folder))
 
 
 def route_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct flights and leg rows per (origin, destination), codes normalised."""
     return activity.route_flight_counts(_legs(spark, folder))
 
 
 def top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten routes with the most distinct flights."""
     return activity.top_routes(_legs(spark, folder))
 
 
 def arrivals_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Leg rows and distinct passengers per destination code."""
     return activity.arrivals_per_country(_legs(spark, folder))
 
 
 def frequent_fliers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten passengers with most legs in each month of the year."""
     return activity.frequent_fliers_per_month(_legs(spark, folder))
 
 
 def longest_run_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run outside the UK per passenger, with every detail row of the id."""
     return activity.longest_run_with_names(_legs(spark, folder), tables.passengers(spark, folder))
 
 
 def passenger_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Per passenger: leg rows, distinct flights, first and last date."""
     return activity.passenger_activity_span(_legs(spark, folder))
 
 
 def monthly_active_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct passengers per calendar month."""
     return activity.monthly_active_passengers(_legs(spark, folder))
 
 
 def countries_visited(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct destination codes per passenger."""
     return activity.countries_visited(_legs(spark, folder))
 
 
 def trips_outside_uk(spark: SparkSession, folder: str) -> DataFrame:
+    """Every run of consecutive non-UK arrivals, with its length and dates."""
     return activity.trips_outside(_legs(spark, folder))
 
 
 # --- co-travel ----------------------------------------------------------------
 
 def shared_flights_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs with at least three shared flights and both passengers' names."""
     return companions.shared_flights_with_names(_legs(spark, folder), tables.passengers(spark, folder))
 
 
 def top_companion(spark: SparkSession, folder: str) -> DataFrame:
+    """Each passenger's most frequent fellow passenger."""
     return companions.top_companion(_legs(spark, folder))
 
 
 def companion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs with at least three shared flights each passenger is in."""
     return companions.companion_counts(_legs(spark, folder))
 
 
 def top_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 pairs with most shared row pairings, ranked."""
     return companions.top_pairs(_legs(spark, folder))
 
 
 # --- data quality -------------------------------------------------------------
 
 def flights_on_several_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Flight ids whose legs carry two or more dates."""
     return quality.flights_on_several_dates(_legs(spark, folder))
 
 
 def duplicate_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Leg rows present more than once, with their copies."""
     return quality.duplicate_legs(_legs(spark, folder))
 
 
 def legs_without_passenger_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Flying passenger ids without any detail row."""
     return quality.legs_without_passenger_details(_legs(spark, folder), tables.passengers(spark, folder))
 
 
 def conflicting_passenger_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Passenger ids with two or more different detail rows."""
     return quality.conflicting_passenger_details(tables.passengers(spark, folder))
 
 
 def leg_null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs per leg column, with the row count."""
     return quality.leg_null_counts(_legs(spark, folder))
 
 
 def domestic_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """Legs whose origin and destination codes are the same."""
     return quality.domestic_legs(_legs(spark, folder))
 
 
 def country_code_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw country-code spellings that change when normalised, with their uses."""
     return quality.country_code_spellings(_legs(spark, folder))
 
 
 # --- co-travel network ----------------------------------------------------------
 
 def travel_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected groups of the frequent co-travel network, named by their smallest id."""
     return network.travel_groups(_legs(spark, folder))
 
 
 def travel_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, links and shared flights of each travel group."""
     return network.travel_group_sizes(_legs(spark, folder))
 
 
 def co_travel_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """Co-travel triangles each passenger belongs to."""
     return network.co_travel_triangles(_legs(spark, folder))
 
 
 def co_traveller_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted PageRank of every passenger in the frequent co-travel network."""
     return network.co_traveller_rank(_legs(spark, folder))
 
 
 def separation_hops(spark: SparkSession, folder: str) -> DataFrame:
+    """Fewest co-travel links from the second-busiest passenger to every reachable one."""
     return network.separation_hops(_legs(spark, folder))
 
 
 # --- estimates ----------------------------------------------------------------
 
 def approx_flights_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct flights per month of the year from HyperLogLog sketches."""
     return estimates.approx_flights_per_month(_legs(spark, folder))
 
 
 def approx_heavy_fliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers with at least 0.1% of all leg rows, with estimated counts."""
     return estimates.approx_heavy_fliers(_legs(spark, folder))
 
 
 def approx_legs_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of leg rows per passenger."""
     return estimates.approx_legs_quantiles(_legs(spark, folder))
 
 
 def approx_companion_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct fellow passengers per passenger, from sketches."""
     return estimates.approx_companion_counts(_legs(spark, folder))
 
 
 def sample_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """A seeded 1% Bernoulli sample of the leg rows."""
     return estimates.sample_legs(_legs(spark, folder))
 
 
@@ -311,24 +356,29 @@ def feed_ingest(spark: SparkSession, folder: str, target: str | None = None) ->
 
 
 def stream_flights_per_month(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Distinct flights per month of the year, maintained over the feed."""
     return feed.stream_flights_per_month(spark, folder, target or scratch_path(spark, "stream_flights_per_month"))
 
 
 def stream_late_legs_per_day(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """On-time legs and passengers per flight day over the feed; late messages set aside."""
     return feed.stream_late_legs_per_day(spark, folder, target or scratch_path(spark, "stream_late_legs_per_day"))
 
 
 def stream_most_frequent_fliers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The top 100 fliers with names, maintained over the feed."""
     return feed.stream_most_frequent_fliers(
         spark, folder, tables.passengers(spark, folder), target or scratch_path(spark, "stream_most_frequent_fliers")
     )
 
 
 def stream_shared_flights(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Pairs with at least three shared flights, maintained over the feed."""
     return feed.stream_shared_flights(spark, folder, target or scratch_path(spark, "stream_shared_flights"))
 
 
 def stream_longest_run_outside_uk(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Longest run outside the UK per passenger, maintained over the feed."""
     return feed.stream_longest_run_outside_uk(
         spark, folder, target or scratch_path(spark, "stream_longest_run_outside_uk")
     )
