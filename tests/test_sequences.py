@@ -11,6 +11,7 @@ import os
 
 import pytest
 
+from contrail.operators import sequences
 from contrail.plans import activity, reference_sql, reports
 from contrail.sources import tables
 from tests.oracle import differences
@@ -36,3 +37,17 @@ def test_split_scan_matches_reference_sql(spark, data_dir, small_batches, name):
     folder = os.path.join(data_dir, "odd")
     result = CASES[name](tables.legs(spark, folder))
     assert differences(result, folder, reference_sql(name)) is None
+
+
+def test_hot_passenger_spans_several_partitions(spark):
+    # Made-up legs: passenger 1 holds half of all rows, the others a few each.
+    rows = [(1, i, "fr", "uk" if i % 3 == 0 else "de", None) for i in range(4000)]
+    rows += [(p, 10_000 + p * 10 + i, "fr", "de", None) for p in range(2, 1002) for i in range(4)]
+    legs = spark.createDataFrame(rows, "passengerId long, flightId long, `from` string, `to` string, date date")
+    ordered = sequences.ordered_partitions(legs, "passengerId", sequences.TRAVEL_ORDER, 8)
+    parts = {r._part for r in ordered.where("passengerId = 1").select("_part").distinct().collect()}
+    assert len(parts) >= 3
+    numbered = activity.itineraries(legs, 8, 0).where("passengerId = 1").orderBy("seq")
+    assert [r.flightId for r in numbered.collect()] == list(range(4000))
+    runs = reports.longest_run_outside_uk(legs, 8, 0).where("passengerId = 1").collect()
+    assert runs[0].longestRun == 2
