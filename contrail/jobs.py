@@ -335,7 +335,7 @@ def _load(spark: SparkSession, lines: DataFrame, schema, target: str | None, nam
     root = target or scratch_path(spark, name)
     table = f"{root}/table"
     loading.load_files(lines, schema, table, f"{root}/quarantine", f"{root}/manifest")
-    return loading.read_loaded(spark, table)
+    return loading.read_loaded(spark, table, schema)
 
 
 def load_flight_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.session import path_exists
+from contrail.session import has_data_files, path_exists
 from contrail.sources import lines as line_parsing
 
 FILE_KEY = "file_key"
@@ -56,6 +56,14 @@ def load_files(lines: DataFrame, schema: T.StructType, table: str, quarantine: s
     pending.select("file").distinct().write.mode("append").parquet(manifest)
 
 
-def read_loaded(spark: SparkSession, table: str) -> DataFrame:
-    """The loaded table without its file-key partition column."""
+def read_loaded(spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """The loaded table without its file-key partition column.
+
+    ``schema`` gives the typed fields of an accepted-rows table, so that a
+    table no row has reached yet reads as empty; without it the table must
+    hold data.
+    """
+    if schema is not None and not has_data_files(spark, table):
+        empty = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType())])
+        return spark.createDataFrame([], T.StructType(empty.fields + schema.fields))
     return spark.read.parquet(table).drop(FILE_KEY)

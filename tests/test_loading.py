@@ -52,3 +52,18 @@ def test_load_jobs(spark, data_dir, scratch):
     assert out.select("file", "line_no").distinct().count() == out.count()
     pax = jobs.load_passenger_files(spark, folder, os.path.join(scratch, "pax"))
     assert pax.columns == ["file", "line_no", *schemas.PASSENGERS.fieldNames()]
+
+
+def test_load_with_every_line_rejected(spark, scratch):
+    # Made-up delivered lines that all fail the passenger schema.
+    delivered = spark.createDataFrame(
+        [("f", 1, "passengerId,firstName,lastName"), ("f", 2, "x1,Ann,Lee"), ("f", 3, "7,only-two")],
+        schemas.LINES,
+    )
+    root = os.path.join(scratch, "load")
+    table, quarantine, manifest = (os.path.join(root, n) for n in ("table", "quarantine", "manifest"))
+    loading.load_files(delivered, schemas.PASSENGERS, table, quarantine, manifest)
+    out = loading.read_loaded(spark, table, schemas.PASSENGERS)
+    assert out.count() == 0
+    assert out.columns == ["file", "line_no", *schemas.PASSENGERS.fieldNames()]
+    assert loading.read_loaded(spark, quarantine).count() == 2
