@@ -101,7 +101,10 @@ def pair_join(
         & (a["_bj"] == b["_bj2"])
         & (a["firstPassengerId"] < b["secondPassengerId"])
     )
-    return a.join(b, cond, "inner").select(
+    # Both sides grow with the data, so the pairing is always a shuffled
+    # sort-merge join: a size estimate taken before aggregation and explode
+    # must never turn it into a broadcast.
+    return a.join(b.hint("merge"), cond, "inner").select(
         FLIGHT,
         "firstPassengerId",
         "secondPassengerId",
