@@ -7,9 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every contrail job relies on: adaptive execution re-plans joins and
-# splits skewed partitions at run time, and dates are read in UTC.
+# splits skewed partitions at run time, and dates are read in UTC.  Joins are
+# broadcast only on sizes measured at run time: a static estimate taken from
+# compressed file sizes can be far too small after aggregations and explodes.
+# Explicit broadcasts of tables with a known bound are not affected.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
