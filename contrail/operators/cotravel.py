@@ -154,18 +154,26 @@ def pair_rows(
 
     Columns: flightId, firstPassengerId, secondPassengerId, firstDate,
     secondDate.  Identical rows are grouped before the join and expanded to
-    ``m * n`` copies after it.
+    ``m * n`` copies after it, one side at a time.
     """
     a_legs = legs if first_filter is None else legs.where(first_filter)
     a = members(a_legs, by=("date",))
     b = members(legs, by=("date",))
     joined = pair_join(a, b, left_cols=("rows", "date"), right_cols=("rows", "date"), block_size=block_size)
-    copies = F.explode(F.array_repeat(F.lit(0), (F.col("first_rows") * F.col("second_rows")).cast("int")))
-    return joined.select(
-        FLIGHT,
-        "firstPassengerId",
-        "secondPassengerId",
-        F.col("first_date").alias("firstDate"),
-        F.col("second_date").alias("secondDate"),
-        copies.alias("_copy"),
-    ).drop("_copy")
+    # Repeats are expanded one side at a time: m copies, then n copies of
+    # each, so no array is longer than one side's repeat count.
+    first = F.explode(F.array_repeat(F.lit(0), F.col("first_rows").cast("int")))
+    second = F.explode(F.array_repeat(F.lit(0), F.col("second_rows").cast("int")))
+    return (
+        joined.select(
+            FLIGHT,
+            "firstPassengerId",
+            "secondPassengerId",
+            F.col("first_date").alias("firstDate"),
+            F.col("second_date").alias("secondDate"),
+            "second_rows",
+            first.alias("_m"),
+        )
+        .select(FLIGHT, "firstPassengerId", "secondPassengerId", "firstDate", "secondDate", second.alias("_n"))
+        .drop("_n")
+    )
