@@ -68,14 +68,49 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     raise RuntimeError("connected components did not converge")
 
 
-def triangle_counts(edges: DataFrame) -> DataFrame:
+WEDGE_BLOCK = 2048
+
+
+def _wedges(oriented: DataFrame, block_size: int) -> DataFrame:
+    """Pairs (v1, v2) of out-neighbours of each node u, each pair once.
+
+    A node's out-neighbours are cut into ceil(out-degree / block_size) hash
+    blocks and the self-join runs per (node, block, block), so no join key
+    pairs more than ``block_size ** 2`` rows.
+    """
+    out_degree = oriented.groupBy("u").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("_blocks")
+    )
+    tagged = oriented.join(out_degree, "u").withColumn(
+        "_block", F.pmod(F.xxhash64("v"), F.col("_blocks")).cast("int")
+    )
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    a = tagged.select(
+        "u", F.col("v").alias("v1"), F.col("dv").alias("d1"), F.col("_block").alias("_bi"), every_block.alias("_bj")
+    )
+    b = tagged.select(
+        F.col("u").alias("u2"), F.col("v").alias("v2"), F.col("dv").alias("d2"),
+        every_block.alias("_bi2"), F.col("_block").alias("_bj2"),
+    )
+    cond = (
+        (a["u"] == b["u2"])
+        & (a["_bi"] == b["_bi2"])
+        & (a["_bj"] == b["_bj2"])
+        & (F.struct("d1", "v1") < F.struct("d2", "v2"))
+    )
+    return a.join(b.hint("merge"), cond).select("u", "v1", "v2")
+
+
+def triangle_counts(edges: DataFrame, block_size: int = WEDGE_BLOCK) -> DataFrame:
     """Each node of ``edges`` with the number of triangles containing it (0 allowed).
 
     Edges are oriented from the lower-ranked to the higher-ranked end, rank
     being (degree, id).  Every triangle is then found exactly once, as two
     out-edges of its lowest-ranked node closed by the third edge, and no
     node has more than about sqrt(2 * edges) out-edges: a hub's edges mostly
-    point into it, so it never opens a quadratic number of wedges.
+    point into it, so it never opens a quadratic number of wedges.  Nodes
+    with many out-edges still have their wedges formed in blocks
+    (``block_size``), spread over many join keys.
     """
     both = directed(edges)
     degree = both.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("deg"))
@@ -89,11 +124,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
         F.when(src_first, F.col("dd")).otherwise(F.col("ds")).alias("dv"),
     )
-    a = oriented.select("u", F.col("v").alias("v1"), F.col("dv").alias("d1"))
-    b = oriented.select(F.col("u").alias("u2"), F.col("v").alias("v2"), F.col("dv").alias("d2"))
-    wedges = a.join(b, (a["u"] == b["u2"]) & (F.struct("d1", "v1") < F.struct("d2", "v2"))).select(
-        "u", "v1", "v2"
-    )
+    wedges = _wedges(oriented, block_size)
     closing = edges.select(F.col("src").alias("lo"), F.col("dst").alias("hi"))
     triangles = wedges.join(
         closing,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import os
+import random
 
 import numpy as np
 import pytest
@@ -63,8 +64,23 @@ def test_components_of_a_long_chain(spark):
 def test_triangles_on_a_small_graph(spark):
     # Two triangles sharing the edge 1-2, plus a pendant node 5.
     edges = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (4, 5)], "src long, dst long")
-    got = {r.node: r.triangles for r in graph.triangle_counts(edges).collect()}
-    assert got == {1: 2, 2: 2, 3: 1, 4: 1, 5: 0}
+    for block in (1, 2, 2048):
+        got = {r.node: r.triangles for r in graph.triangle_counts(edges, block).collect()}
+        assert got == {1: 2, 2: 2, 3: 1, 4: 1, 5: 0}
+
+
+def test_triangles_in_blocks_match_brute_force(spark):
+    # A made-up dense graph, so that nodes have several out-neighbour blocks.
+    rng = random.Random(5)
+    pairs = {tuple(sorted(rng.sample(range(30), 2))) for _ in range(200)}
+    adj = collections.defaultdict(set)
+    for a, b in pairs:
+        adj[a].add(b)
+        adj[b].add(a)
+    expected = {n: sum(1 for x in adj[n] for y in adj[n] if x < y and y in adj[x]) for n in adj}
+    edges = spark.createDataFrame(sorted(pairs), "src long, dst long")
+    got = {r.node: r.triangles for r in graph.triangle_counts(edges, 3).collect()}
+    assert got == expected
 
 
 def test_pagerank_matches_dense_solution(spark, folder):
