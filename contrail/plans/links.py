@@ -17,7 +17,8 @@ little to a score.  Companions with degree at least
 are *hubs*.  There are at most 2 * edges / D hubs (degrees sum to twice the
 edge count), so all hubs together add less than ``threshold`` to any pair: a
 pair reaches the threshold only if it also has a non-hub companion.  Wedges
-are therefore formed through non-hubs only (at most D**2 / 2 per companion),
+are therefore formed through non-hubs only, in hash blocks of a companion's
+neighbours so that no join key pairs more than ``block_size ** 2`` rows,
 and the exact hub share is added to each pair found that way.  The result is
 exactly the set of new pairs scoring at least ``threshold``.
 """
@@ -46,7 +47,12 @@ def co_travel_edges_before(legs: DataFrame, cutoff: dt.date | str, min_flights:
     )
 
 
-def resource_allocation(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+WEDGE_BLOCK = 2048
+
+
+def resource_allocation(
+    edges: DataFrame, threshold: float = DEFAULT_THRESHOLD, block_size: int = WEDGE_BLOCK
+) -> DataFrame:
     """Non-adjacent pairs whose Resource-Allocation score is at least ``threshold``.
 
     Columns: firstPassengerId, secondPassengerId, score, companions (common
@@ -63,10 +69,19 @@ def resource_allocation(edges: DataFrame, threshold: float = DEFAULT_THRESHOLD)
     adjacency = both.join(degree, both["src"] == degree["z"]).select(
         "z", F.col("dst").alias("node"), (F.lit(1.0) / F.col("deg")).alias("share"), "deg"
     )
-    small = adjacency.where(F.col("deg") < hub_degree)
-    a = small.select("z", F.col("node").alias("u"), "share")
-    b = small.select(F.col("z").alias("z2"), F.col("node").alias("v"))
-    wedges = a.join(b, (a["z"] == b["z2"]) & (a["u"] < b["v"])).groupBy("u", "v").agg(
+    small = adjacency.where(F.col("deg") < hub_degree).withColumn(
+        "_blocks", F.ceil(F.col("deg") / F.lit(block_size)).cast("int")
+    ).withColumn("_block", F.pmod(F.xxhash64("node"), F.col("_blocks")).cast("int"))
+    # A companion's neighbours are cut into hash blocks and wedges are formed
+    # per (companion, block, block), so no join key pairs more than
+    # block_size ** 2 rows.
+    every_block = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    a = small.select("z", F.col("node").alias("u"), "share", F.col("_block").alias("_bi"), every_block.alias("_bj"))
+    b = small.select(
+        F.col("z").alias("z2"), F.col("node").alias("v"), every_block.alias("_bi2"), F.col("_block").alias("_bj2")
+    )
+    cond = (a["z"] == b["z2"]) & (a["_bi"] == b["_bi2"]) & (a["_bj"] == b["_bj2"]) & (a["u"] < b["v"])
+    wedges = a.join(b.hint("merge"), cond).groupBy("u", "v").agg(
         F.sum("share").alias("near"), F.count(F.lit(1)).alias("near_count")
     )
     fresh = wedges.join(

@@ -43,15 +43,16 @@ def test_scores_match_brute_force_with_a_hub(spark):
         math.ceil(math.sqrt(2 * len(edges) / threshold)) + 1
     )
     df = spark.createDataFrame(sorted(edges), "src long, dst long")
-    got = {
-        (r.firstPassengerId, r.secondPassengerId): (r.score, r.companions)
-        for r in links.resource_allocation(df, threshold).collect()
-    }
     expected = _brute_force(edges, threshold)
-    assert set(got) == set(expected)
-    for pair, (score, companions) in expected.items():
-        assert abs(got[pair][0] - score) < 1e-9
-        assert got[pair][1] == companions
+    for block in (2, 2048):
+        got = {
+            (r.firstPassengerId, r.secondPassengerId): (r.score, r.companions)
+            for r in links.resource_allocation(df, threshold, block).collect()
+        }
+        assert set(got) == set(expected)
+        for pair, (score, companions) in expected.items():
+            assert abs(got[pair][0] - score) < 1e-9
+            assert got[pair][1] == companions
 
 
 def test_held_out_month_beats_chance(spark, data_dir):
