@@ -27,7 +27,7 @@ def job_names() -> list[str]:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="contrail", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=job_names())
+    parser.add_argument("job", choices=job_names(), metavar="job", help="a function of contrail.jobs, e.g. travel_groups")
     parser.add_argument("folder", help="folder holding the tables as <name>.parquet")
     parser.add_argument("output", help="where the result is written")
     parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
