@@ -51,3 +51,9 @@ def test_top_k_is_a_bounded_merge(spark, data_dir):
 def test_longest_run_needs_one_exchange(spark, data_dir):
     plan = _plan(jobs.longest_run_outside_uk(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_in_range_pairs_push_the_bounds_to_one_scan(spark, data_dir):
+    plan = _plan(jobs.total_shared_flights_in_range(spark, os.path.join(data_dir, "sf0.001")))
+    assert plan.count("GreaterThan(date,2017-01-01)") >= 1
+    assert "Exchange SinglePartition" not in plan
