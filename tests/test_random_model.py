@@ -14,7 +14,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from contrail import schemas
-from contrail.plans import reports
+from contrail.plans import activity, reports
 
 DAY0 = dt.date(2000, 1, 30)
 
@@ -135,3 +135,44 @@ def test_shared_flights_in_range(spark, legs, minimum, low, width):
     for block in (1, 2048):
         out = reports.total_shared_flights_in_range(df, lo, hi, minimum, block_size=block)
         assert sorted(tuple(r) for r in out.collect()) == model_pairs(legs, minimum, lo, hi)
+
+
+def _ordered_by_passenger(legs):
+    by = collections.defaultdict(list)
+    for p, flight, frm, to, date in legs:
+        by[p].append((date, flight, to, frm))
+    for rows in by.values():
+        rows.sort(key=lambda r: tuple(_first(x) for x in r))
+    return by
+
+
+def model_itineraries(legs):
+    out = []
+    for p, rows in _ordered_by_passenger(legs).items():
+        for seq, (date, flight, to, frm) in enumerate(rows, start=1):
+            out.append((p, seq, flight, frm, to, date))
+    return sorted(out, key=repr)
+
+
+def model_runs_away(legs):
+    out = collections.Counter()
+    seen = set()
+    for p, rows in _ordered_by_passenger(legs).items():
+        island = 0
+        for _, _, to, _ in rows:
+            home = to is not None and to.lower() == "uk"
+            island += home
+            seen.add((p, island))
+            out[(p, island)] += 0 if home else 1
+    return sorted(((p, i, out[(p, i)]) for p, i in seen), key=repr)
+
+
+@SETTINGS
+@given(legs=leg_rows)
+def test_itineraries_and_runs(spark, legs):
+    df = _df(spark, legs, schemas.LEGS)
+    for parts, limit in ((None, None), (3, 0)):
+        seqs = activity.itineraries(df, num_partitions=parts, max_group_rows=limit).collect()
+        assert sorted((tuple(r) for r in seqs), key=repr) == model_itineraries(legs)
+        runs = activity.runs_away(df, num_partitions=parts, max_group_rows=limit).collect()
+        assert sorted((tuple(r) for r in runs), key=repr) == model_runs_away(legs)
