@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.decontamination import benchmark_matches
 from contrail.llm.html_text import extract_text
+from contrail.llm.language_model import score_documents
 from contrail.llm.neighbours import nearest_neighbours
 from contrail.llm.packing import pack_documents
 from contrail.llm.personal_data import KINDS, personal_data
@@ -25,6 +26,7 @@ from contrail.session import scratch_path
 from contrail.sources.tables import read_table
 
 LABEL_FOLDS = 5
+TEXT_FOLDS, TEXT_HELD_OUT = 7, 2
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 QUERY_EVERY = 20
@@ -117,3 +119,12 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | N
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model score of every document; fold 2 (of 7) is held out from learning."""
+    in_training = fold("doc_id", TEXT_FOLDS) != TEXT_HELD_OUT
+    scored = score_documents(read_table(spark, folder, "documents"), in_training)
+    return scored.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )

@@ -80,6 +80,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def byte_codes(raw: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For every place in ``raw``, the hash of the bytes from ``first`` up to before it."""
+    sums = _running_sums(raw)
+    return (sums[:-1] - sums[first]) * _power(_RATIO_INVERSE, len(raw))[first]
+
+
+def _running_sums(raw: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[raw] * _power(_RATIO, len(raw)), out=sums[1:])
+    return sums
+
+
 def shingles(tokens: list[bytes], size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of every run of ``size`` words.
 
@@ -96,8 +108,7 @@ def shingles(tokens: list[bytes], size: int) -> np.ndarray:
         gaps = np.flatnonzero(raw == 32)
         starts = np.concatenate(([0], gaps + 1))
         ends = np.concatenate((gaps, [len(raw)]))
-        sums = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[raw] * _power(_RATIO, len(raw)), out=sums[1:])
+        sums = _running_sums(raw)
         begin, end = starts[: len(starts) - size + 1], ends[size - 1 :]
         parts.append((sums[end] - sums[begin]) * _power(_RATIO_INVERSE, len(raw))[begin])
     return np.unique(mix(np.concatenate(parts)))
