@@ -82,9 +82,14 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 # A mention: a run of digits with separators, or an address-like run around an @.
 _MENTION = re.compile(r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9.-]{1,255}|\(?[0-9](?:[ ().-]{0,2}[0-9])*+")
+_RUN = re.compile(r"[^ ]+")  # numbers that stand side by side
+_NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){6}")
+_LOCAL_PHONE = re.compile(r"\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}|[0-9]{3}-[0-9]{3}-[0-9]{4}")
 _MIN_DIGITS = 7
+_CARD_DIGITS = range(13, 20)
 _TAIL_DIGITS = 7
 _EVIDENCE = 6.0  # log-odds of a pattern match
+_FORM = 3.0  # log-odds of a number that has the form and checksum of its kind, whatever surrounds it
 _PRIOR = 1.5  # log-odds against personal data without other evidence
 _CHAIN = 0.1  # agreement of neighbouring mentions
 _SKIP_EQUAL, _SKIP_SIMILAR = 4.0, 3.0  # agreement of equal and of similar mentions
@@ -98,9 +103,12 @@ def _mentions(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, in
     for match in _MENTION.finditer(text):
         while k < len(covered) and covered[k][1] <= match.start():
             k += 1
-        overlaps = k < len(covered) and covered[k][0] < match.end()
-        if not overlaps and ("@" in match.group() or len(_digits(match.group())) >= _MIN_DIGITS):
-            nodes.append((match.start(), match.end(), -1))
+        if k < len(covered) and covered[k][0] < match.end():
+            continue
+        whole = "@" in match.group() or len(_digits(match.group())) <= _CARD_DIGITS[-1]
+        for part in [match] if whole else _RUN.finditer(text, match.start(), match.end()):
+            if "@" in part.group() or len(_digits(part.group())) >= _MIN_DIGITS:
+                nodes.append((part.start(), part.end(), -1))
     return sorted(nodes)
 
 
@@ -150,17 +158,21 @@ def propagate(unary: np.ndarray, edges: list[tuple[int, int, float]], rounds: in
 def find_personal_data(text: str) -> list[tuple[int, int, int, bool]]:
     """(start, kind number, end, from a pattern) of all personal data in a text, in order."""
     base = base_spans(text)
-    if not base:
-        return []  # without a recognised mention nothing lifts another one over the prior
+    if not base and not _NUMBER.search(text):
+        return []
     nodes = _mentions(text, base)
     spans = [(start, kind, end, True) for start, kind, end in base]
     if len(nodes) > len(base):
         unary = np.zeros((len(nodes), 1 + len(KINDS)))  # label 0: not personal
         unary[:, 0] = _PRIOR
-        for k, (_, _, kind) in enumerate(nodes):
+        surfaces = [text[start:end] for start, end, _ in nodes]
+        for k, ((_, _, kind), surface) in enumerate(zip(nodes, surfaces)):
             if kind >= 0:
                 unary[k, 1 + kind] = _EVIDENCE + _PRIOR
-        surfaces = [text[start:end] for start, end, _ in nodes]
+            elif len(_digits(surface)) in _CARD_DIGITS and luhn(_digits(surface)):
+                unary[k, 1 + KINDS.index("card")] = _FORM
+            elif _LOCAL_PHONE.fullmatch(surface):
+                unary[k, 1 + KINDS.index("phone")] = _FORM
         chain = [(k, k + 1, _CHAIN) for k in range(len(nodes) - 1)]
         label = propagate(unary, _links(surfaces) + chain).argmax(1)
         spans += [(s, int(label[k]) - 1, e, False) for k, (s, e, kind) in enumerate(nodes) if kind < 0 and label[k]]
