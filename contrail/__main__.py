@@ -32,10 +32,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where the result is written")
     parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", dest="arguments",
+        help="an argument of the job, e.g. --set from_date=2017-01-01 --set min_flights=5",
+    )
     args = parser.parse_args(argv)
+    arguments = dict(a.split("=", 1) for a in args.arguments)
+    unknown = arguments.keys() - inspect.signature(getattr(jobs, args.job)).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} has no argument {', '.join(sorted(unknown))}")
 
     spark = build_session(master=args.master, app_name=f"contrail-{args.job}")
-    result = getattr(jobs, args.job)(spark, args.folder)
+    result = getattr(jobs, args.job)(
+        spark, args.folder, **{name: int(v) if v.lstrip("-").isdigit() else v for name, v in arguments.items()}
+    )
     if args.format == "csv":
         csv_io.write_report(result, args.output)
     else:

@@ -2,10 +2,9 @@
 
 from contrail.functions.columns import (
     country_code,
-    day_from_int,
     is_home,
     month_of,
     strictly_between,
 )
 
-__all__ = ["country_code", "day_from_int", "is_home", "month_of", "strictly_between"]
+__all__ = ["country_code", "is_home", "month_of", "strictly_between"]

@@ -44,10 +44,5 @@ def strictly_between(c: str | Column, low: dt.date | str, high: dt.date | str) -
     return (_col(c) > F.lit(_as_date(low))) & (_col(c) < F.lit(_as_date(high)))
 
 
-def day_from_int(days: str | Column) -> Column:
-    """Date from a day number counted from 1970-01-01."""
-    return F.date_from_unix_date(_col(days))
-
-
 def _as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

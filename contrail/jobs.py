@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from contrail.plans import activity, companions, estimates, links, network, quality, reports, segments
 from contrail.session import scratch_path
@@ -30,24 +31,41 @@ def _legs(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the five core reports -------------------------------------------------
 
-def total_flights_per_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct flights per month of the year, sorted by month."""
-    return reports.total_flights_per_month(_legs(spark, folder))
+def _delivered(spark: SparkSession, report: DataFrame, name: str, output: str | None) -> DataFrame:
+    """Write a report as a CSV folder, replacing earlier output, and return what was written."""
+    path = output or scratch_path(spark, name)
+    csv_io.write_report(report, path)
+    return csv_io.read_report(spark, path, name)
+
 
+def total_flights_per_month(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Distinct flights per month of the year, written as CSV and sorted by month."""
+    report = reports.total_flights_per_month(_legs(spark, folder))
+    return _delivered(spark, report, "totalFlightsPerMonth", output).orderBy(F.col("month").asc_nulls_first())
 
-def most_frequent_fliers(spark: SparkSession, folder: str, limit: int = 100) -> DataFrame:
-    """Top ``limit`` passengers by leg rows, joined to their names."""
-    return reports.most_frequent_fliers(_legs(spark, folder), tables.passengers(spark, folder), limit)
+
+def most_frequent_fliers(
+    spark: SparkSession, folder: str, limit: int = 100, output: str | None = None
+) -> DataFrame:
+    """Top ``limit`` passengers by leg rows, joined to their names and written as CSV."""
+    report = reports.most_frequent_fliers(_legs(spark, folder), tables.passengers(spark, folder), limit)
+    return _delivered(spark, report, "mostFrequentFliers", output).orderBy(
+        F.desc("totalFlights"), F.col("passengerId").asc_nulls_last()
+    )
 
 
-def longest_run_outside_uk(spark: SparkSession, folder: str) -> DataFrame:
-    """Longest run of legs not landing in the UK, per passenger."""
-    return reports.longest_run_outside_uk(_legs(spark, folder))
+def longest_run_outside_uk(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Longest run of legs not landing in the UK per passenger, written as CSV."""
+    report = reports.longest_run_outside_uk(_legs(spark, folder))
+    return _delivered(spark, report, "longestRunOutsideUKSize", output)
 
 
-def total_shared_flights(spark: SparkSession, folder: str, min_flights: int = 3) -> DataFrame:
-    """Pairs sharing at least ``min_flights`` flights."""
-    return reports.total_shared_flights(_legs(spark, folder), min_flights)
+def total_shared_flights(
+    spark: SparkSession, folder: str, min_flights: int = 3, output: str | None = None
+) -> DataFrame:
+    """Pairs sharing at least ``min_flights`` flights, written as CSV."""
+    report = reports.total_shared_flights(_legs(spark, folder), min_flights)
+    return _delivered(spark, report, "totalSharedFlights", output)
 
 
 def total_shared_flights_in_range(
@@ -56,9 +74,11 @@ def total_shared_flights_in_range(
     from_date: dt.date = RANGE_FROM,
     to_date: dt.date = RANGE_TO,
     min_flights: int = 3,
+    output: str | None = None,
 ) -> DataFrame:
-    """Pairs sharing at least ``min_flights`` flights with the lower id's leg in the range."""
-    return reports.total_shared_flights_in_range(_legs(spark, folder), from_date, to_date, min_flights)
+    """Pairs sharing at least ``min_flights`` flights with the lower id's leg in the range, written as CSV."""
+    report = reports.total_shared_flights_in_range(_legs(spark, folder), from_date, to_date, min_flights)
+    return _delivered(spark, report, "totalSharedFlightsInRange", output)
 
 
 def all_reports(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -70,7 +90,7 @@ def all_reports(spark: SparkSession, folder: str, output_root: str | None = None
 def report_csv_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The in-range pairs report written twice to one CSV folder, then read back."""
     path = output or scratch_path(spark, "totalSharedFlightsInRange")
-    report = total_shared_flights_in_range(spark, folder)
+    report = reports.total_shared_flights_in_range(_legs(spark, folder), RANGE_FROM, RANGE_TO)
     csv_io.write_report(report, path)
     csv_io.write_report(report, path)
     return csv_io.read_report(spark, path, "totalSharedFlightsInRange")
@@ -329,6 +349,11 @@ def sample_legs(spark: SparkSession, folder: str) -> DataFrame:
     return estimates.sample_legs(_legs(spark, folder))
 
 
+def passenger_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers who fly again in later months, by the month of their first flight."""
+    return activity.passenger_retention(_legs(spark, folder))
+
+
 # --- loading delivered files -----------------------------------------------------
 
 def _load(spark: SparkSession, lines: DataFrame, schema, target: str | None, name: str) -> DataFrame:

@@ -151,33 +151,23 @@ def home_arrivals(legs: DataFrame, home: str = "uk") -> DataFrame:
     return _legs_columns(legs.where(is_home("to", home)))
 
 
-def itineraries(
-    legs: DataFrame, num_partitions: int | None = None, max_group_rows: int | None = None
-) -> DataFrame:
+def itineraries(legs: DataFrame) -> DataFrame:
     """Every leg with ``seq``, its position (1, 2, ...) in its passenger's travel order."""
-    numbered = sequences.numbered(_legs_columns(legs), num_partitions=num_partitions, max_group_rows=max_group_rows)
+    numbered = sequences.numbered(_legs_columns(legs))
     return numbered.select(
         "passengerId", "seq", "flightId", "from", "to", "date"
     )
 
 
-def runs_away(
-    legs: DataFrame, home: str = "uk", num_partitions: int | None = None, max_group_rows: int | None = None
-) -> DataFrame:
+def runs_away(legs: DataFrame, home: str = "uk") -> DataFrame:
     """Each passenger's legs cut at every arrival home: (passengerId, island, run)."""
-    return sequences.islands(
-        legs, is_home("to", home), num_partitions=num_partitions, max_group_rows=max_group_rows
-    ).select(
-        "passengerId", "island", "run"
-    )
+    return sequences.islands(legs, is_home("to", home)).select("passengerId", "island", "run")
 
 
-def trips_outside(
-    legs: DataFrame, home: str = "uk", num_partitions: int | None = None, max_group_rows: int | None = None
-) -> DataFrame:
+def trips_outside(legs: DataFrame, home: str = "uk") -> DataFrame:
     """Every run of consecutive non-home arrivals, with its length and first and last date."""
     return (
-        sequences.islands(legs, is_home("to", home), num_partitions=num_partitions, max_group_rows=max_group_rows)
+        sequences.islands(legs, is_home("to", home))
         .where(F.col("run") >= 1)
         .select("passengerId", "island", "run", "firstDate", "lastDate")
     )
@@ -192,3 +182,24 @@ def longest_run_with_names(legs: DataFrame, passengers: DataFrame) -> DataFrame:
     return runs.join(passengers, "passengerId", "left").select(
         "passengerId", "longestRun", "firstName", "lastName"
     )
+
+
+def passenger_retention(legs: DataFrame) -> DataFrame:
+    """How many passengers fly again in later months, by the month of their first flight.
+
+    One row per ``cohort`` (first day of the month of a passenger's earliest
+    leg) and ``monthsLater`` with the number of the cohort's passengers who
+    have a leg in that month.  Legs without a passenger or date are ignored.
+    The active months are reduced to one row per passenger and month first,
+    so an account with very many legs adds few rows to the window.
+    """
+    active = legs.where(F.col("passengerId").isNotNull() & F.col("date").isNotNull()).select(
+        "passengerId", F.trunc("date", "month").alias("month")
+    ).distinct()
+    cohort = F.min("month").over(Window.partitionBy("passengerId"))
+    later = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    return (
+        active.withColumn("cohort", cohort)
+        .groupBy("cohort", later.cast("int").alias("monthsLater"))
+        .agg(F.count(F.lit(1)).alias("passengers"))
+    )

@@ -118,7 +118,12 @@ def approx_companion_counts(legs: DataFrame, lg_config_k: int = 14) -> DataFrame
 
 
 def sample_legs(legs: DataFrame, fraction: float = 0.01, seed: int = 2017) -> DataFrame:
-    """Each leg row kept independently with probability ``fraction`` (same seed, same sample)."""
-    return legs.select("passengerId", "flightId", "from", "to", "date").sample(
-        withReplacement=False, fraction=fraction, seed=seed
+    """Each leg row of a file table kept independently with probability ``fraction``.
+
+    A row is kept by a seeded hash of its file and its place in it, so the
+    same seed gives the same sample however the scan is split.
+    """
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return legs.where(F.pmod(place, F.lit(1 << 32)) < int(fraction * (1 << 32))).select(
+        "passengerId", "flightId", "from", "to", "date"
     )

@@ -114,19 +114,18 @@ def predict_first_meetings(
     cutoff: dt.date | str,
     threshold: float = DEFAULT_THRESHOLD,
     min_flights: int = DEFAULT_MIN_FLIGHTS,
+    met_in: DataFrame | None = None,
 ) -> DataFrame:
     """Pairs predicted to share a first flight on or after ``cutoff``, from legs before it.
 
-    Scored in the network of ties with ``min_flights`` shared flights; pairs
-    that already shared any flight before the cutoff are left out.
+    Scored in the network of ties with ``min_flights`` shared flights.  Pairs
+    that share a flight in ``met_in`` (default: the legs before the cutoff)
+    are left out.
     """
     scored = resource_allocation(co_travel_edges_before(legs, cutoff, min_flights), threshold)
-    met = co_travel_edges_before(legs, cutoff)
-    return scored.join(
-        met,
-        (F.col("firstPassengerId") == F.col("src")) & (F.col("secondPassengerId") == F.col("dst")),
-        "left_anti",
-    )
+    known = legs.where(F.col("date") < F.lit(_as_date(cutoff))) if met_in is None else met_in
+    met = cotravel.pair_counts(known).select("firstPassengerId", "secondPassengerId")
+    return scored.join(met, ["firstPassengerId", "secondPassengerId"], "left_anti")
 
 
 def first_meetings(legs: DataFrame, month_start: dt.date | str) -> DataFrame:
@@ -190,10 +189,14 @@ def latest_month(legs: DataFrame, share: float = 0.01) -> dt.date:
 def next_month_first_meetings(
     legs: DataFrame, threshold: float = DEFAULT_THRESHOLD, min_flights: int = DEFAULT_MIN_FLIGHTS
 ) -> DataFrame:
-    """Predicted first meetings in the month after the latest month of the legs."""
+    """Predicted first meetings in the month after the latest month of the legs.
+
+    Pairs that share any flight in the legs are left out, undated and
+    misdated legs included.
+    """
     last = latest_month(legs)
     cutoff = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return predict_first_meetings(legs, cutoff, threshold, min_flights)
+    return predict_first_meetings(legs, cutoff, threshold, min_flights, met_in=legs)
 
 
 def _as_date(value: dt.date | str) -> dt.date:

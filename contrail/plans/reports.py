@@ -12,17 +12,14 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions import is_home, month_of, strictly_between
 from contrail.operators import cotravel, sequences
+from contrail.session import scratch_path
 from contrail.sources import csv_io
 
-# Inputs beyond this many rows are joined without a broadcast hint.
-MAX_BROADCAST_TOP = 100_000
-
 
 def distinct_monthly_flights(legs: DataFrame) -> DataFrame:
     """Distinct (month of the year, flightId); NULL month and NULL flight are values."""
@@ -67,37 +64,26 @@ def most_frequent_fliers(legs: DataFrame, passengers: DataFrame, limit: int = 10
     The limit comes first: a top id without a detail row (or the NULL id)
     takes a slot and yields nothing, and an id with k detail rows yields k.
     """
-    top = top_passengers(legs, limit)
-    if limit <= MAX_BROADCAST_TOP:
-        top = F.broadcast(top)  # at most ``limit`` rows
     return (
-        top.join(passengers, "passengerId", "inner")
+        top_passengers(legs, limit).join(passengers, "passengerId", "inner")
         .select("passengerId", "totalFlights", "firstName", "lastName")
         .orderBy(*_by_rank())
     )
 
 
-def longest_run_outside(
-    legs: DataFrame, home: str = "uk", num_partitions: int | None = None, max_group_rows: int | None = None
-) -> DataFrame:
+def longest_run_outside(legs: DataFrame, home: str = "uk") -> DataFrame:
     """Per passenger, the most consecutive legs not landing in ``home``, at least 1.
 
     Legs are in travel order (date, flightId, to, from; NULL first).  A leg
     lands home when ``lower(to) == lower(home)`` exactly; the origin is not
-    looked at, repeated rows and countries count again.  A passenger with
-    more than ``max_group_rows`` legs is split over several tasks
-    (:mod:`contrail.operators.sequences`).
+    looked at, repeated rows and countries count again.
     """
-    return sequences.longest_runs(
-        legs, is_home("to", home), num_partitions=num_partitions, max_group_rows=max_group_rows
-    )
+    return sequences.longest_runs(legs, is_home("to", home))
 
 
-def longest_run_outside_uk(
-    legs: DataFrame, num_partitions: int | None = None, max_group_rows: int | None = None
-) -> DataFrame:
+def longest_run_outside_uk(legs: DataFrame) -> DataFrame:
     """:func:`longest_run_outside` with home ``uk``."""
-    return longest_run_outside(legs, "uk", num_partitions, max_group_rows)
+    return longest_run_outside(legs, "uk")
 
 
 def total_shared_flights(
@@ -149,32 +135,32 @@ def all_reports(
 ) -> DataFrame:
     """Run the five reports over one read of the inputs; write each to its folder.
 
-    The inputs are persisted (memory, spilling to disk) so every report
-    reads the source once; lost blocks are recomputed from the source.  The
+    The columns the reports need are first copied to Parquet under
+    ``spark.checkpoint.dir``, so the source is read once and a lost executor
+    costs no second read of it.  The
     five writes are independent Spark jobs submitted together, so the
     scheduler overlaps their stages.  Rows are counted while they are
     written (``observe``), not by a second pass.  Returns one row per
     report: report (folder name), rows.
     """
-    legs = legs.select("passengerId", "flightId", "from", "to", "date").persist(StorageLevel.MEMORY_AND_DISK)
-    passengers = passengers.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        results = {
-            "totalFlightsPerMonth": total_flights_per_month(legs),
-            "mostFrequentFliers": most_frequent_fliers(legs, passengers, limit),
-            "longestRunOutsideUKSize": longest_run_outside_uk(legs),
-            "totalSharedFlights": total_shared_flights(legs, min_flights),
-            "totalSharedFlightsInRange": total_shared_flights_in_range(legs, from_date, to_date, min_flights),
-        }
-        def write(name: str) -> tuple[str, int]:
-            seen = Observation(name)
-            observed = results[name].observe(seen, F.count(F.lit(1)).alias("rows"))
-            csv_io.write_report(observed, f"{output_root.rstrip('/')}/{name}")
-            return name, int(seen.get["rows"])
-
-        with ThreadPoolExecutor(max_workers=len(REPORT_FOLDERS)) as pool:
-            counts = list(pool.map(write, REPORT_FOLDERS))
-    finally:
-        legs.unpersist()
-        passengers.unpersist()
+    copies = scratch_path(spark, "report_inputs")
+    legs.select("passengerId", "flightId", "from", "to", "date").write.parquet(f"{copies}/legs")
+    passengers.write.parquet(f"{copies}/passengers")
+    legs, passengers = spark.read.parquet(f"{copies}/legs"), spark.read.parquet(f"{copies}/passengers")
+    results = {
+        "totalFlightsPerMonth": total_flights_per_month(legs),
+        "mostFrequentFliers": most_frequent_fliers(legs, passengers, limit),
+        "longestRunOutsideUKSize": longest_run_outside_uk(legs),
+        "totalSharedFlights": total_shared_flights(legs, min_flights),
+        "totalSharedFlightsInRange": total_shared_flights_in_range(legs, from_date, to_date, min_flights),
+    }
+
+    def write(name: str) -> tuple[str, int]:
+        seen = Observation(name)
+        observed = results[name].observe(seen, F.count(F.lit(1)).alias("rows"))
+        csv_io.write_report(observed, f"{output_root.rstrip('/')}/{name}")
+        return name, int(seen.get["rows"])
+
+    with ThreadPoolExecutor(max_workers=len(REPORT_FOLDERS)) as pool:
+        counts = list(pool.map(write, REPORT_FOLDERS))
     return spark.createDataFrame(counts, "report string, rows bigint")

@@ -70,14 +70,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and holds at least one data file (not ``_``/``.`` metadata)."""
+    """Whether ``path`` holds a data file.
+
+    Files whose name, or any folder below ``path``, starts with ``_`` or
+    ``.`` are metadata or what a stopped write left behind; Spark's readers
+    skip them too.
+    """
     if not path_exists(spark, path):
         return False
     jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hadoop_path, True)
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    depth = store.makeQualified(root).depth()
+    files = store.listFiles(root, True)
     while files.hasNext():
-        name = files.next().getPath().getName()
-        if not name.startswith(("_", ".")):
+        parts = files.next().getPath().toUri().getPath().split("/")[1 + depth :]
+        if not any(part.startswith(("_", ".")) for part in parts):
             return True
     return False

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from contrail.session import has_data_files, path_exists
+from contrail.session import has_data_files
 from contrail.sources import lines as line_parsing
 
 FILE_KEY = "file_key"
@@ -30,8 +30,8 @@ def _file_key() -> F.Column:
 
 
 def _loaded_files(spark: SparkSession, manifest: str) -> DataFrame:
-    if path_exists(spark, manifest):
-        return spark.read.parquet(manifest).select("file")
+    if has_data_files(spark, manifest):
+        return spark.read.schema("file string").parquet(manifest)
     return spark.createDataFrame([], "file string")
 
 

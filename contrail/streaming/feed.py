@@ -40,14 +40,14 @@ FIELDS = ("passengerId", "flightId", "from", "to", "date")
 
 
 def feed_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """The feed as a streaming DataFrame (files named ``leg_feed*.parquet`` in ``folder``).
+    """The feed as a streaming DataFrame: files or table folders named ``leg_feed*.parquet`` in ``folder``.
 
     ``files_per_trigger`` caps the files read per micro-batch.
     """
-    reader = spark.readStream.schema(schemas.LEG_FEED).option("pathGlobFilter", "leg_feed*.parquet")
+    reader = spark.readStream.schema(schemas.LEG_FEED)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/leg_feed*.parquet")
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -434,13 +434,18 @@ def _update_days(batch: DataFrame, batch_id: int, target: str, days: int) -> Non
     utc_day = F.floor(F.unix_micros(F.max("sent_at")) / _MICROS_PER_DAY).cast("int")
     last_closed = batch.agg(F.date_from_unix_date(utc_day - days)).first()[0]
     history = _landed_until(spark, f"{target}/on_time", batch_id)
+    # A batch of older messages does not open days again that were closed.
+    closed_before = _earlier(spark, f"{target}/closed", batch_id)
+    closed_until = None if closed_before is None else closed_before.agg(F.max("date")).first()[0]
+    last_closed = max((day for day in (last_closed, closed_until) if day is not None), default=None)
     if last_closed is not None and history is not None:
         rows = history.where(F.col("date") <= F.lit(last_closed))
-        closed_before = _earlier(spark, f"{target}/closed", batch_id)
         if closed_before is not None:
             untouched = closed_before.select("date").join(counted.select("date"), "date", "left_anti")
             rows = rows.join(untouched, "date", "left_anti")
-        _write_batch(_day_totals(rows), f"{target}/closed", batch_id)
+        # A day that lost its last leg is written with 0 legs, so its old total no longer counts.
+        days_closed = rows.select("date").distinct().join(_day_totals(rows), "date", "left").fillna(0, ["legs", "passengers"])
+        _write_batch(days_closed, f"{target}/closed", batch_id)
     changes.unpersist()
 
 

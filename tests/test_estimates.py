@@ -65,7 +65,9 @@ def test_sample_legs(spark, folder):
     legs = spark.read.parquet(os.path.join(folder, "legs.parquet"))
     total = legs.count()
     first = [tuple(r) for r in jobs.sample_legs(spark, folder).collect()]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
     again = [tuple(r) for r in jobs.sample_legs(spark, folder).collect()]
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted(first, key=repr) == sorted(again, key=repr)
     assert abs(len(first) - 0.01 * total) <= 5 * math.sqrt(0.0099 * total)
     everything = collections.Counter(tuple(r) for r in legs.collect())

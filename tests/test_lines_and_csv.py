@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from contrail import jobs, schemas
 from contrail.plans import reports
-from contrail.sources import csv_io, lines, tables
+from contrail.sources import csv_io, tables, lines, tables
 from tests.conftest import legs_df
 
 _INT = re.compile(r"[+-]?[0-9]+")
@@ -159,12 +159,14 @@ def test_report_round_trip_replaces(spark, scratch):
 
 
 def test_all_reports_counts_match(spark, data_dir, scratch):
-    folder = os.path.join(data_dir, "sf0.001")
+    folder = os.path.join(data_dir, "odd")  # names with spaces around them
     out = {r.report: r.rows for r in jobs.all_reports(spark, folder, os.path.join(scratch, "r")).collect()}
     assert set(out) == set(reports.REPORT_FOLDERS)
     assert out["totalSharedFlights"] == jobs.total_shared_flights(spark, folder).count()
     back = csv_io.read_report(spark, os.path.join(scratch, "r", "mostFrequentFliers"), "mostFrequentFliers")
     assert back.count() == out["mostFrequentFliers"]
+    direct = reports.most_frequent_fliers(tables.legs(spark, folder), tables.passengers(spark, folder))
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, direct.collect()), key=repr)
 
 
 def test_report_csv_round_trip_job(spark, data_dir, scratch):

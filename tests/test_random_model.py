@@ -112,9 +112,8 @@ def test_most_frequent_fliers(spark, legs, pax, limit):
 def test_longest_run(spark, legs):
     df = _df(spark, legs, schemas.LEGS)
     expected = model_longest_run(legs)
-    for parts, limit in ((None, None), (3, 0)):
-        got = reports.longest_run_outside_uk(df, num_partitions=parts, max_group_rows=limit).collect()
-        assert sorted((tuple(r) for r in got), key=repr) == expected
+    got = reports.longest_run_outside_uk(df).collect()
+    assert sorted((tuple(r) for r in got), key=repr) == expected
 
 
 @SETTINGS
@@ -171,8 +170,7 @@ def model_runs_away(legs):
 @given(legs=leg_rows)
 def test_itineraries_and_runs(spark, legs):
     df = _df(spark, legs, schemas.LEGS)
-    for parts, limit in ((None, None), (3, 0)):
-        seqs = activity.itineraries(df, num_partitions=parts, max_group_rows=limit).collect()
-        assert sorted((tuple(r) for r in seqs), key=repr) == model_itineraries(legs)
-        runs = activity.runs_away(df, num_partitions=parts, max_group_rows=limit).collect()
-        assert sorted((tuple(r) for r in runs), key=repr) == model_runs_away(legs)
+    seqs = activity.itineraries(df).collect()
+    assert sorted((tuple(r) for r in seqs), key=repr) == model_itineraries(legs)
+    runs = activity.runs_away(df).collect()
+    assert sorted((tuple(r) for r in runs), key=repr) == model_runs_away(legs)

@@ -66,9 +66,8 @@ def test_most_frequent_fliers(spark, legs, pax, limit, expected):
     ],
 )
 def test_longest_run_outside_uk(spark, legs, expected):
-    for parts, limit in ((1, 0), (3, 0), (None, None)):
-        out = reports.longest_run_outside_uk(legs_df(spark, legs), num_partitions=parts, max_group_rows=limit)
-        assert sorted(collect(out), key=str) == sorted(expected, key=str)
+    out = reports.longest_run_outside_uk(legs_df(spark, legs))
+    assert sorted(collect(out), key=str) == sorted(expected, key=str)
 
 
 @pytest.mark.parametrize(

@@ -1,53 +1,26 @@
-"""Ordered per-passenger scans: the split plan for hot keys against reference SQL.
-
-``max_group_rows=0`` forces the range-partitioned scan, which spreads the
-busiest passenger over several partitions; several partitions and small
-Arrow batches make every carry and offset path run.
-"""
+"""Ordered per-passenger operators on ids beyond 2**53, NULL ids and a hot passenger."""
 
 from __future__ import annotations
 
-import os
-
-import pytest
-
-from contrail.operators import sequences
-from contrail.plans import activity, reference_sql, reports
-from contrail.sources import tables
-from tests.oracle import differences
-
-CASES = {
-    "longest_run_outside_uk": lambda legs: reports.longest_run_outside_uk(legs, 7, 0),
-    "longest_run_outside_country": lambda legs: reports.longest_run_outside(legs, "FR", 5, 0),
-    "runs_away": lambda legs: activity.runs_away(legs, "uk", 6, 0),
-    "trips_outside_uk": lambda legs: activity.trips_outside(legs, "uk", 9, 0),
-    "itineraries": lambda legs: activity.itineraries(legs, 8, 0),
-}
-
+from contrail.plans import activity, reports
+from tests.conftest import legs_df
 
-@pytest.fixture()
-def small_batches(spark):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "997")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+BIG = 9_007_199_254_740_993  # no float holds this integer
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_split_scan_matches_reference_sql(spark, data_dir, small_batches, name):
-    folder = os.path.join(data_dir, "odd")
-    result = CASES[name](tables.legs(spark, folder))
-    assert differences(result, folder, reference_sql(name)) is None
+def test_ids_stay_exact_next_to_null_ids(spark):
+    legs = legs_df(spark, f"{BIG},{BIG},fr,de,2017-01-01 | ,,fr,uk,2017-01-02 | {BIG},,fr,uk,2017-01-01 | ,{BIG},fr,de,")
+    rows = {(r.passengerId, r.seq, r.flightId) for r in activity.itineraries(legs).collect()}
+    assert rows == {(BIG, 1, None), (BIG, 2, BIG), (None, 1, BIG), (None, 2, None)}
 
 
-def test_hot_passenger_spans_several_partitions(spark):
-    # Made-up legs: passenger 1 holds half of all rows, the others a few each.
-    rows = [(1, i, "fr", "uk" if i % 3 == 0 else "de", None) for i in range(4000)]
-    rows += [(p, 10_000 + p * 10 + i, "fr", "de", None) for p in range(2, 1002) for i in range(4)]
-    legs = spark.createDataFrame(rows, "passengerId long, flightId long, `from` string, `to` string, date date")
-    ordered = sequences.ordered_partitions(legs, "passengerId", sequences.TRAVEL_ORDER, 8)
-    parts = {r._part for r in ordered.where("passengerId = 1").select("_part").distinct().collect()}
-    assert len(parts) >= 3
-    numbered = activity.itineraries(legs, 8, 0).where("passengerId = 1").orderBy("seq")
-    assert [r.flightId for r in numbered.collect()] == list(range(4000))
-    runs = reports.longest_run_outside_uk(legs, 8, 0).where("passengerId = 1").collect()
-    assert runs[0].longestRun == 2
+def test_hot_passenger_is_cut_into_slices(spark):
+    # Made-up legs: passenger 1 is on every flight, half of them undated.
+    rows = [(1, i, "fr", "uk" if i % 3 == 0 else "de", None if i < 4000 else f"2017-01-{1 + i // 400 - 9:02d}") for i in range(8000)]
+    rows += [(p, 10_000 + p * 10 + i, "fr", "de", None) for p in range(2, 502) for i in range(4)]
+    legs = spark.createDataFrame(rows, "passengerId long, flightId long, `from` string, `to` string, date string")
+    legs = legs.withColumn("date", legs["date"].cast("date"))
+    numbered = activity.itineraries(legs).where("passengerId = 1").orderBy("seq")
+    assert [(r.seq, r.flightId) for r in numbered.collect()] == [(i + 1, i) for i in range(8000)]
+    runs = {r.passengerId: r.longestRun for r in reports.longest_run_outside_uk(legs).collect()}
+    assert runs[1] == 2 and runs[2] == 4 and len(runs) == 501
