@@ -4,7 +4,10 @@
 
 or through ``spark-submit --py-files contrail.zip contrail/__main__.py <job> <folder> <output>``.  The
 folder holds the tables as ``<name>.parquet``; the result is written to
-``output`` (CSV with a header, or Parquet), replacing earlier output.
+``output`` (CSV with a header, or Parquet), replacing earlier output.  The
+reports can also start from delivered CSV files:
+
+    python -m contrail reports_from_files 'in/flights*.csv' all-rows --set passenger_files=in/passengers.csv --set output_root=reports
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="contrail", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names(), metavar="job", help="a function of contrail.jobs, e.g. travel_groups")
-    parser.add_argument("folder", help="folder holding the tables as <name>.parquet")
+    parser.add_argument("folder", help="folder holding the tables as <name>.parquet; for reports_from_files, the flight CSV files")
     parser.add_argument("output", help="where the result is written")
     parser.add_argument("--format", choices=("csv", "parquet"), default="csv")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")

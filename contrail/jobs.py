@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans import activity, companions, estimates, links, network, quality, reports, segments
+from contrail.plans import activity, companions, contacts, estimates, history, links, network, quality, reports, segments
 from contrail.session import scratch_path
 from contrail.streaming import feed
 from contrail import schemas
@@ -87,6 +87,20 @@ def all_reports(spark: SparkSession, folder: str, output_root: str | None = None
     return reports.all_reports(spark, _legs(spark, folder), tables.passengers(spark, folder), root)
 
 
+def reports_from_files(
+    spark: SparkSession,
+    flight_files: str | list[str],
+    passenger_files: str | list[str],
+    output_root: str | None = None,
+    from_date: dt.date | str = RANGE_FROM,
+    to_date: dt.date | str = RANGE_TO,
+    min_flights: int = 3,
+) -> DataFrame:
+    """The five reports of delivered CSV files, written as CSV under ``output_root``; returns all their rows."""
+    root = output_root or scratch_path(spark, "reports")
+    return reports.reports_from_files(spark, flight_files, passenger_files, root, from_date, to_date, min_flights)
+
+
 def report_csv_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The in-range pairs report written twice to one CSV folder, then read back."""
     path = output or scratch_path(spark, "totalSharedFlightsInRange")
@@ -322,6 +336,41 @@ def separation_hops(spark: SparkSession, folder: str) -> DataFrame:
     return network.separation_hops(_legs(spark, folder))
 
 
+def contact_tracing(
+    spark: SparkSession, folder: str, source: int | None = None, start: dt.date | str = RANGE_FROM
+) -> DataFrame:
+    """Passengers that something carried by ``source`` from ``start`` on could have reached, and when.
+
+    The default source is the second-busiest passenger.
+    """
+    legs = _legs(spark, folder)
+    carrier = network.nth_busiest_passenger(legs, 2) if source is None else spark.range(1).select(F.lit(source).alias("node"))
+    return contacts.contact_tracing(legs, carrier, start)
+
+
+# --- one clean leg table ------------------------------------------------------
+
+def leg_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The leg table, delivered flight files and the feed merged into one clean leg table.
+
+    Written to ``target``/legs; records without a passenger or flight id go
+    to ``target``/set_aside.
+    """
+    root = target or scratch_path(spark, "leg_history")
+    sources = (
+        _legs(spark, folder),
+        load_flight_files(spark, folder, f"{root}/files"),
+        feed_ingest(spark, folder, f"{root}/feed"),
+    )
+    first, second, third = (records.select(*history.FIELDS) for records in sources)
+    return history.write_history(first.unionByName(second).unionByName(third), root)
+
+
+def journeys(spark: SparkSession, folder: str, max_days: int = 1) -> DataFrame:
+    """Connecting legs joined into journeys: where passengers really travel from and to."""
+    return history.journeys(_legs(spark, folder), max_days)
+
+
 # --- estimates ----------------------------------------------------------------
 
 def approx_flights_per_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,6 +439,11 @@ def stream_late_legs_per_day(spark: SparkSession, folder: str, target: str | Non
     return feed.stream_late_legs_per_day(spark, folder, target or scratch_path(spark, "stream_late_legs_per_day"))
 
 
+def late_feed_messages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Feed messages that missed the on-time window, per flight day and weeks of delay."""
+    return feed.late_feed_messages(spark, folder, target or scratch_path(spark, "late_feed_messages"))
+
+
 def stream_most_frequent_fliers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The top 100 fliers with names, maintained over the feed."""
     return feed.stream_most_frequent_fliers(
@@ -423,9 +477,11 @@ def rejected_passenger_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- link prediction --------------------------------------------------------------------
 
-def co_travel_link_prediction(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs predicted to travel together for the first time in the month after the data."""
-    return links.next_month_first_meetings(_legs(spark, folder))
+def co_travel_link_prediction(
+    spark: SparkSession, folder: str, cutoff: str | None = None, min_flights: int = links.DEFAULT_MIN_FLIGHTS
+) -> DataFrame:
+    """Pairs predicted to travel together for the first time from ``cutoff`` on, by default after the data."""
+    return links.predict_first_meetings(_legs(spark, folder), cutoff, min_flights=min_flights)
 
 
 def passenger_name_spellings(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,16 +49,15 @@ def with_blocks(
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``blocks`` (per flight) and ``block`` (per passenger) to both sides.
 
-    The block count of a flight comes from the distinct passengers of the
-    ``right`` side, which must hold every passenger of ``left`` that can pair.
+    The block count of a flight comes from the members of the ``right``
+    side, which must hold every passenger of ``left`` that can pair.
     """
     if block_size < 1:
         raise ValueError("block_size must be positive")
-    sizes = (
-        right.select(FLIGHT, PASSENGER)
-        .distinct()
-        .groupBy(FLIGHT)
-        .agg(F.ceil(F.count(F.lit(1)) / F.lit(block_size)).cast("int").alias("blocks"))
+    # Counting over ``rows`` keeps the members' aggregate the same here and in
+    # the join, so Spark computes and shuffles it once.
+    sizes = right.groupBy(FLIGHT).agg(
+        F.ceil(F.count_if(F.col("rows") > 0) / F.lit(block_size)).cast("int").alias("blocks")
     )
     block = F.pmod(F.xxhash64(F.col(PASSENGER)), F.col("blocks")).cast("int")
     return (

@@ -190,25 +190,35 @@ def pagerank(
     raise RuntimeError("pagerank did not converge")
 
 
-def hops_from(edges: DataFrame, source: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Breadth-first distances from the single node in ``source`` (column ``node``).
+UNION_ROUNDS = 20
 
-    Returns node, hops for every node reachable from the source, the source
-    itself with 0.  Each round expands the newest frontier only.
+
+def hops_through_groups(members: DataFrame, source: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+    """Breadth-first distances between nodes that share a group, from the node in ``source``.
+
+    ``members`` has the columns ``node`` and ``group``.  Returns node, hops for
+    every node reachable, the source itself with 0.  A round goes from the
+    newest nodes to their groups and back to the groups' members, so no pair
+    of nodes is formed.  Groups of the newest nodes were used in the round
+    before or never, and their members are new or among the newest nodes, so
+    each round only looks back by one.
     """
-    both = checkpointed(directed(edges))
-    frontier = checkpointed(source.select("node", F.lit(0).alias("hops")))
-    reached = frontier
+    members = checkpointed(members.select("node", "group").distinct())
+    newest = checkpointed(source.select("node", F.lit(0).alias("hops")))
+    reached, used = newest, None
     for round_no in range(1, max_rounds + 1):
-        nxt = checkpointed(
-            frontier.join(both, frontier["node"] == both["src"])
-            .select(F.col("dst").alias("node"))
-            .distinct()
-            .join(reached.select("node"), "node", "left_anti")
+        groups = members.join(newest.select("node"), "node").select("group").distinct()
+        if used is not None:
+            groups = groups.join(used, "group", "left_anti")
+        used = checkpointed(groups)
+        newest = checkpointed(
+            members.join(used, "group").select("node").distinct()
+            .join(newest.select("node"), "node", "left_anti")
             .select("node", F.lit(round_no).alias("hops"))
         )
-        if nxt.isEmpty():
+        if newest.isEmpty():
             return reached
-        reached = checkpointed(reached.unionByName(nxt))
-        frontier = nxt
+        reached = reached.unionByName(newest)
+        if round_no % UNION_ROUNDS == 0:
+            reached = checkpointed(reached)
     raise RuntimeError("breadth-first search did not finish")

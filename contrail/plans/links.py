@@ -37,16 +37,24 @@ DEFAULT_THRESHOLD = 0.1
 DEFAULT_MIN_FLIGHTS = 3
 
 
-def co_travel_edges_before(legs: DataFrame, cutoff: dt.date | str, min_flights: int = 1) -> DataFrame:
-    """Pairs (src < dst) with at least ``min_flights`` row pairings on legs dated before ``cutoff``."""
-    before = legs.where(F.col("date") < F.lit(_as_date(cutoff)))
-    return (
-        cotravel.pair_counts(before)
-        .where(F.col("totalFlightsTogether") >= min_flights)
-        .select(F.col("firstPassengerId").alias("src"), F.col("secondPassengerId").alias("dst"))
+def _before(legs: DataFrame, cutoff: dt.date | str | None) -> DataFrame:
+    """The history: legs not dated on or after ``cutoff``; undated legs belong to it."""
+    if cutoff is None:
+        return legs
+    return legs.where(F.col("date").isNull() | (F.col("date") < F.lit(_as_date(cutoff))))
+
+
+def _ties(pairs: DataFrame, min_flights: int) -> DataFrame:
+    return pairs.where(F.col("totalFlightsTogether") >= min_flights).select(
+        F.col("firstPassengerId").alias("src"), F.col("secondPassengerId").alias("dst")
     )
 
 
+def co_travel_edges_before(legs: DataFrame, cutoff: dt.date | str | None, min_flights: int = 1) -> DataFrame:
+    """Pairs (src < dst) with at least ``min_flights`` row pairings on legs before ``cutoff``."""
+    return _ties(cotravel.pair_counts(_before(legs, cutoff)), min_flights)
+
+
 WEDGE_BLOCK = 2048
 
 
@@ -111,21 +119,18 @@ def resource_allocation(
 
 def predict_first_meetings(
     legs: DataFrame,
-    cutoff: dt.date | str,
+    cutoff: dt.date | str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     min_flights: int = DEFAULT_MIN_FLIGHTS,
-    met_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Pairs predicted to share a first flight on or after ``cutoff``, from legs before it.
+    """Pairs predicted to share a first flight on or after ``cutoff``, by default after all legs.
 
     Scored in the network of ties with ``min_flights`` shared flights.  Pairs
-    that share a flight in ``met_in`` (default: the legs before the cutoff)
-    are left out.
+    that share any flight in the history are left out.
     """
-    scored = resource_allocation(co_travel_edges_before(legs, cutoff, min_flights), threshold)
-    known = legs.where(F.col("date") < F.lit(_as_date(cutoff))) if met_in is None else met_in
-    met = cotravel.pair_counts(known).select("firstPassengerId", "secondPassengerId")
-    return scored.join(met, ["firstPassengerId", "secondPassengerId"], "left_anti")
+    keys = ["firstPassengerId", "secondPassengerId"]
+    pairs = graph.checkpointed(cotravel.pair_counts(_before(legs, cutoff)))
+    return resource_allocation(_ties(pairs, min_flights), threshold).join(pairs.select(keys), keys, "left_anti")
 
 
 def first_meetings(legs: DataFrame, month_start: dt.date | str) -> DataFrame:
@@ -169,35 +174,5 @@ def evaluate_first_meetings(
     )
 
 
-def latest_month(legs: DataFrame, share: float = 0.01) -> dt.date:
-    """First day of the latest calendar month holding at least ``share`` of the busiest month's legs.
-
-    Stray dates far in the future hold few legs and are passed over.  The
-    monthly counts are one row per month, so the driver reads them.
-    """
-    months = (
-        legs.where(F.col("date").isNotNull())
-        .groupBy(F.trunc("date", "month").alias("month"))
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    busiest = months.agg(F.max("n")).first()[0]
-    if busiest is None:
-        raise ValueError("no dated legs")
-    return months.where(F.col("n") >= share * busiest).agg(F.max("month")).first()[0]
-
-
-def next_month_first_meetings(
-    legs: DataFrame, threshold: float = DEFAULT_THRESHOLD, min_flights: int = DEFAULT_MIN_FLIGHTS
-) -> DataFrame:
-    """Predicted first meetings in the month after the latest month of the legs.
-
-    Pairs that share any flight in the legs are left out, undated and
-    misdated legs included.
-    """
-    last = latest_month(legs)
-    cutoff = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return predict_first_meetings(legs, cutoff, threshold, min_flights, met_in=legs)
-
-
 def _as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

@@ -10,7 +10,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +124,9 @@ REPORT_FOLDERS = (
     "totalSharedFlightsInRange",
 )
 
+# The columns that hold a report's count.
+TOTALS = ("totalFlights", "longestRun", "totalFlightsTogether")
+
 
 def all_reports(
     spark: SparkSession,
@@ -132,6 +137,7 @@ def all_reports(
     to_date: dt.date | str = "2017-02-01",
     min_flights: int = 3,
     limit: int = 100,
+    range_min_flights: int | None = None,
 ) -> DataFrame:
     """Run the five reports over one read of the inputs; write each to its folder.
 
@@ -140,7 +146,8 @@ def all_reports(
     costs no second read of it.  The
     five writes are independent Spark jobs submitted together, so the
     scheduler overlaps their stages.  Rows are counted while they are
-    written (``observe``), not by a second pass.  Returns one row per
+    written (``observe``), not by a second pass.  ``range_min_flights``
+    replaces ``min_flights`` in the in-range report.  Returns one row per
     report: report (folder name), rows.
     """
     copies = scratch_path(spark, "report_inputs")
@@ -152,7 +159,9 @@ def all_reports(
         "mostFrequentFliers": most_frequent_fliers(legs, passengers, limit),
         "longestRunOutsideUKSize": longest_run_outside_uk(legs),
         "totalSharedFlights": total_shared_flights(legs, min_flights),
-        "totalSharedFlightsInRange": total_shared_flights_in_range(legs, from_date, to_date, min_flights),
+        "totalSharedFlightsInRange": total_shared_flights_in_range(
+            legs, from_date, to_date, min_flights if range_min_flights is None else range_min_flights
+        ),
     }
 
     def write(name: str) -> tuple[str, int]:
@@ -164,3 +173,33 @@ def all_reports(
     with ThreadPoolExecutor(max_workers=len(REPORT_FOLDERS)) as pool:
         counts = list(pool.map(write, REPORT_FOLDERS))
     return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+def reports_from_files(
+    spark: SparkSession,
+    flight_files: str | Sequence[str],
+    passenger_files: str | Sequence[str],
+    output_root: str,
+    from_date: dt.date | str = "2017-01-01",
+    to_date: dt.date | str = "2017-02-01",
+    min_flights: int = 3,
+) -> DataFrame:
+    """The five reports of delivered CSV files, each written as CSV below ``output_root``.
+
+    The dates and ``min_flights`` serve the in-range report.  Returns the rows
+    of all reports, read back from what was written: ``report`` names the
+    folder and ``total`` holds its count; columns a report lacks are NULL.
+    """
+    legs, passengers = csv_io.read_flights(spark, flight_files), csv_io.read_passengers(spark, passenger_files)
+    all_reports(spark, legs, passengers, output_root, from_date, to_date, range_min_flights=min_flights)
+    written = [
+        csv_io.read_report(spark, f"{output_root.rstrip('/')}/{name}", name)
+        .withColumnsRenamed({"firstPassengerId": "passengerId", **dict.fromkeys(TOTALS, "total")})
+        .withColumn("report", F.lit(name))
+        for name in REPORT_FOLDERS
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), written)
+    return every.select(
+        "report", "month", "passengerId", "secondPassengerId", F.col("total").cast("long").alias("total"),
+        "firstName", "lastName", "fromDate", "toDate",
+    )

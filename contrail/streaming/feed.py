@@ -480,3 +480,36 @@ def stream_late_legs_per_day(
         closed = closed.join(newest, ["date", BATCH]).select("date", "legs", "passengers")
     still_open = _day_totals(on_time.join(closed.select("date"), "date", "left_anti"))
     return closed.unionByName(still_open).where(F.col("legs") > 0)
+
+
+# --- messages that missed the on-time window ---------------------------------------------
+
+def late_feed_messages(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    days: int = ON_TIME_DAYS,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Late messages and their distinct passengers per flight day and full weeks of delay.
+
+    A message (earliest copy) is late when sent at or after 00:00 UTC of its
+    flight date plus ``days``, or when it has no date.  Each late message is
+    written to ``target``/late, signed: a superseded copy comes back with
+    sign -1.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        changes = land_batch(batch, batch_id, f"{target}/legs")
+        _write_batch(changes.where(~_on_time(days)), f"{target}/late", batch_id)
+
+    _run(feed_stream(spark, folder, files_per_trigger).writeStream.foreachBatch(update), f"{target}/checkpoint")
+    late = _read(spark, f"{target}/late")
+    if late is None:
+        return spark.createDataFrame([], "date date, weeksLate int, messages bigint, passengers bigint")
+    deadline = (F.unix_date("date") + days).cast("long") * _MICROS_PER_DAY
+    weeks = F.floor((F.unix_micros("sent_at") - deadline) / (7 * _MICROS_PER_DAY)).cast("int")
+    per_passenger = late.groupBy("date", weeks.alias("weeksLate"), "passengerId").agg(F.sum("sign").alias("n")).where("n > 0")
+    return per_passenger.groupBy("date", "weeksLate").agg(
+        F.sum("n").alias("messages"), F.count("passengerId").alias("passengers")
+    )
