@@ -16,7 +16,7 @@ from contrail.llm.html_text import extract_text
 from contrail.llm.language_model import score_documents
 from contrail.llm.neighbours import nearest_neighbours
 from contrail.llm.packing import pack_documents
-from contrail.llm.personal_data import KINDS, personal_data
+from contrail.llm.personal_data import KINDS, fit_potentials, personal_data
 from contrail.llm.quality import fit_quality
 from contrail.llm.similarity_join import near_duplicates
 from contrail.llm.text import fold
@@ -77,7 +77,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts and a digest of the pattern matches, and all spans."""
-    found = read_table(spark, folder, "documents").select("doc_id", personal_data("text").alias("found"))
+    docs = read_table(spark, folder, "documents")
+    found = docs.select("doc_id", personal_data("text", fit_potentials(docs)).alias("found"))
     base = F.filter("found", lambda s: s["base"])
 
     def listed(spans):

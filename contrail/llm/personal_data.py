@@ -7,16 +7,21 @@ share a chain potential; distant tokens that are equal or nearly equal share
 a skip potential, so a number recognised once is also found where it is
 written without its prefix or cut short.  Loopy belief propagation makes the
 labels of all linked tokens agree.
+
+The potentials are learned from the documents themselves: see
+``fit_potentials``.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -89,13 +94,21 @@ _MIN_DIGITS = 7
 _CARD_DIGITS = range(13, 20)
 _TAIL_DIGITS = 7
 _EVIDENCE = 6.0  # log-odds of a pattern match
-_FORM = 3.0  # log-odds of a number that has the form and checksum of its kind, whatever surrounds it
-_PRIOR = 1.5  # log-odds against personal data without other evidence
-_CHAIN = 0.1  # agreement of neighbouring mentions
-_SKIP_EQUAL, _SKIP_SIMILAR = 4.0, 3.0  # agreement of equal and of similar mentions
+_PRIOR = 1.5  # log-odds against personal data without other evidence: sets precision against recall
+_START_WEIGHT = 20  # mentions and links that the starting potentials count for when others are learned
 _ROUNDS = 12
 
 
+class Potentials(NamedTuple):
+    """Weights of the field; the defaults are where learning starts."""
+
+    card: float = 3.0  # log-odds of a number with the length and checksum of a card
+    phone: float = 3.0  # log-odds of a number written like a local phone number
+    chain: float = 0.1  # agreement of neighbouring mentions
+    equal: float = 4.0  # agreement of distant equal mentions
+    similar: float = 3.0  # agreement of distant similar mentions
+
+
 def _mentions(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Nodes of the field in order: (start, end, kind number or -1); pattern matches are nodes as they are."""
     nodes = [(start, end, kind) for start, kind, end in base]
@@ -112,7 +125,7 @@ def _mentions(text: str, base: list[tuple[int, int, int]]) -> list[tuple[int, in
     return sorted(nodes)
 
 
-def _links(surfaces: list[str]) -> list[tuple[int, int, float]]:
+def _links(surfaces: list[str]) -> list[tuple[int, int, str]]:
     """Skip edges: each mention is tied to the latest earlier one that is equal, and that is similar.
 
     Similar means the same last digits, or the same name before the @.  One
@@ -123,9 +136,9 @@ def _links(surfaces: list[str]) -> list[tuple[int, int, float]]:
         is_address = "@" in surface
         full = surface.lower() if is_address else _digits(surface)
         near = full.split("@")[0] if is_address else full[-_TAIL_DIGITS:]
-        for key, weight in ((("=", full), _SKIP_EQUAL), (("~", is_address, near), _SKIP_SIMILAR)):
+        for key, link in ((("=", full), "equal"), (("~", is_address, near), "similar")):
             if key in latest and latest[key] != node and not (edges and edges[-1][:2] == (latest[key], node)):
-                edges.append((latest[key], node, weight))
+                edges.append((latest[key], node, link))
             latest[key] = node
     return edges
 
@@ -155,7 +168,31 @@ def propagate(unary: np.ndarray, edges: list[tuple[int, int, float]], rounds: in
     return belief / belief.sum(1, keepdims=True)
 
 
-def find_personal_data(text: str) -> list[tuple[int, int, int, bool]]:
+def _form(surface: str) -> str | None:
+    """The kind whose form a number has, if any."""
+    digits = _digits(surface)
+    if len(digits) in _CARD_DIGITS and luhn(digits):
+        return "card"
+    return "phone" if _LOCAL_PHONE.search(surface) else None
+
+
+def _label(text: str, nodes: list[tuple[int, int, int]], potentials: Potentials):
+    """Form and label (0: not personal, else 1 + kind number) of every mention, and the links between them."""
+    surfaces = [text[start:end] for start, end, _ in nodes]
+    forms = [_form(surface) for surface in surfaces]
+    links = _links(surfaces) + [(k, k + 1, "chain") for k in range(len(nodes) - 1)]
+    unary = np.zeros((len(nodes), 1 + len(KINDS)))
+    unary[:, 0] = _PRIOR
+    for k, ((_, _, kind), form) in enumerate(zip(nodes, forms)):
+        if kind >= 0:
+            unary[k, 1 + kind] = _EVIDENCE + _PRIOR
+        elif form:
+            unary[k, 1 + KINDS.index(form)] = getattr(potentials, form)
+    labels = propagate(unary, [(a, b, getattr(potentials, link)) for a, b, link in links]).argmax(1)
+    return forms, labels, links
+
+
+def find_personal_data(text: str, potentials: Potentials = Potentials()) -> list[tuple[int, int, int, bool]]:
     """(start, kind number, end, from a pattern) of all personal data in a text, in order."""
     base = base_spans(text)
     if not base and not _NUMBER.search(text):
@@ -163,23 +200,61 @@ def find_personal_data(text: str) -> list[tuple[int, int, int, bool]]:
     nodes = _mentions(text, base)
     spans = [(start, kind, end, True) for start, kind, end in base]
     if len(nodes) > len(base):
-        unary = np.zeros((len(nodes), 1 + len(KINDS)))  # label 0: not personal
-        unary[:, 0] = _PRIOR
-        surfaces = [text[start:end] for start, end, _ in nodes]
-        for k, ((_, _, kind), surface) in enumerate(zip(nodes, surfaces)):
-            if kind >= 0:
-                unary[k, 1 + kind] = _EVIDENCE + _PRIOR
-            elif len(_digits(surface)) in _CARD_DIGITS and luhn(_digits(surface)):
-                unary[k, 1 + KINDS.index("card")] = _FORM
-            elif _LOCAL_PHONE.fullmatch(surface):
-                unary[k, 1 + KINDS.index("phone")] = _FORM
-        chain = [(k, k + 1, _CHAIN) for k in range(len(nodes) - 1)]
-        label = propagate(unary, _links(surfaces) + chain).argmax(1)
-        spans += [(s, int(label[k]) - 1, e, False) for k, (s, e, kind) in enumerate(nodes) if kind < 0 and label[k]]
+        _, labels, _ = _label(text, nodes, potentials)
+        spans += [(s, int(label) - 1, e, False) for (s, e, kind), label in zip(nodes, labels) if kind < 0 and label]
     return sorted(spans)
 
 
-def personal_data(text: str | Column) -> Column:
+def _count_evidence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How often mentions of a form are of its kind, and linked mentions of the same kind."""
+    seen: Counter[tuple[str, bool]] = Counter()
+    for batch in batches:
+        for text in batch["text"]:
+            base = base_spans(text)
+            if not base and not _NUMBER.search(text):
+                continue
+            nodes = _mentions(text, base)
+            if not nodes:
+                continue
+            forms, labels, links = _label(text, nodes, Potentials())
+            seen.update((form, bool(label == 1 + KINDS.index(form))) for form, label in zip(forms, labels) if form)
+            seen.update((link, bool(labels[a] == labels[b])) for a, b, link in links if labels[a] or labels[b])
+    yield pd.DataFrame([(name, holds, n) for (name, holds), n in seen.items()], columns=["name", "holds", "n"])
+
+
+def fit_potentials(docs: DataFrame, text_col: str = "text") -> Potentials:
+    """Potentials learned from all documents, without labels.
+
+    The field with its starting potentials labels every mention; what the
+    patterns recognise is given.  Each potential is then set by how often it
+    holds under these labels (one step of expectation maximisation, piece by
+    piece).  Links only ever tie labels together: one that mostly fails gets
+    weight 0, so that a list of numbers does not speak against its members.
+    The starting values count like ``_START_WEIGHT`` observations, so
+    documents without personal data leave them as they are.
+    """
+    counted = (
+        docs.select(F.col(text_col).alias("text"))
+        .where("text is not null")
+        .mapInPandas(_count_evidence, "name string, holds boolean, n long")
+        .groupBy("name", "holds")
+        .agg(F.sum("n").alias("n"))
+    )
+    seen = {(row["name"], row["holds"]): row["n"] for row in counted.collect()}
+
+    def learned(name: str, start: float) -> float:
+        # The log-odds that the potential alone stands for, against the prior or against all other labels.
+        shift = _PRIOR if name in KINDS else np.log(len(KINDS))
+        share = 1 / (1 + np.exp(shift - start))
+        holds = seen.get((name, True), 0) + _START_WEIGHT * share
+        fails = seen.get((name, False), 0) + _START_WEIGHT * (1 - share)
+        weight = float(np.log(holds / fails) + shift)
+        return weight if name in KINDS else max(0.0, weight)
+
+    return Potentials(**{name: learned(name, start) for name, start in Potentials()._asdict().items()})
+
+
+def personal_data(text: str | Column, potentials: Potentials = Potentials()) -> Column:
     """All personal data of a string column: kind, start and end character, and whether a pattern matched.
 
     Spans are ordered by start, then kind (e-mail, ip, card, phone); ends are
@@ -190,7 +265,7 @@ def personal_data(text: str | Column) -> Column:
     def spans(batch: pd.Series) -> pd.Series:
         return pd.Series(
             [
-                [{"kind": KINDS[k], "start": a, "end": b, "base": base} for a, k, b, base in find_personal_data(t or "")]
+                [{"kind": KINDS[k], "start": a, "end": b, "base": base} for a, k, b, base in find_personal_data(t or "", potentials)]
                 for t in batch
             ],
             dtype=object,
@@ -199,19 +274,19 @@ def personal_data(text: str | Column) -> Column:
     return spans(F.col(text) if isinstance(text, str) else text)
 
 
-def redact(text: str | Column) -> Column:
+def redact(text: str | Column, potentials: Potentials = Potentials()) -> Column:
     """The text with every piece of personal data replaced by its kind in angle brackets; NULL stays NULL."""
 
     @F.pandas_udf("string")
     def redacted(batch: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else _redacted(t) for t in batch], dtype=object)
+        return pd.Series([None if t is None else _redacted(t, potentials) for t in batch], dtype=object)
 
     return redacted(F.col(text) if isinstance(text, str) else text)
 
 
-def _redacted(text: str) -> str:
+def _redacted(text: str, potentials: Potentials) -> str:
     by_start: dict[int, tuple[int, int]] = {}
-    for start, kind, end, _ in find_personal_data(text):
+    for start, kind, end, _ in find_personal_data(text, potentials):
         by_start[start] = max(by_start.get(start, (0, 0)), (end, kind))
     parts, at = [], 0
     for start, (end, kind) in sorted(by_start.items()):
