@@ -31,7 +31,8 @@ _SPACE = re.compile(r"[ \t\r\n\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title".split())
-NEVER_SHOWN = frozenset("head script style title template link meta object iframe audio video canvas svg datalist".split())
+NEVER_SHOWN = frozenset("head script style title template link meta object iframe audio video canvas datalist".split())
+NEVER_DRAWN = frozenset("desc defs metadata".split())  # the same inside svg
 # Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 BLOCKS = SPACED | frozenset(
@@ -108,6 +109,8 @@ def build_tree(html: str) -> tuple[Element, list[str]]:
                 attributes.setdefault(name.lower(), unescape("".join(values)))
         element = Element(tag, attributes)
         path[-1].children.append(element)
+        if raw.endswith("/") and (tag == "svg" or any(e.tag == "svg" for e in path)):
+            continue  # only drawings have elements that close themselves
         if tag in RAW_TEXT:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.IGNORECASE).search(html, at)
             if tag == "style":
@@ -167,7 +170,23 @@ class _Page:
         inner.end_line()
         return inner.lines
 
+    def drawing(self, parent: Element) -> None:
+        """The labels of an svg element; those with a place of their own stand apart."""
+        for child in parent.children:
+            if isinstance(child, str):
+                self.inline.append(unescape(child))
+            elif child.tag not in NEVER_DRAWN and not _is_hidden(child, self.selectors):
+                if child.attributes.get("display") == "none" or child.attributes.get("visibility") in ("hidden", "collapse"):
+                    continue
+                apart = " " if child.tag in ("text", "foreignobject") or not child.attributes.keys().isdisjoint(("x", "y", "dy")) else ""
+                self.inline.append(apart)
+                (self.walk if child.tag == "foreignobject" else self.drawing)(child)
+                self.inline.append(apart)
+
     def walk(self, parent: Element) -> None:
+        if parent.tag == "svg":
+            self.drawing(parent)
+            return
         for child in parent.children:
             if isinstance(child, str):
                 self.inline.append(unescape(child) if "&" in child else child)
@@ -256,7 +275,10 @@ def _plain(element: Element, selectors: frozenset[str]) -> str:
         if isinstance(child, str):
             parts.append(unescape(child))
         elif not _is_hidden(child, selectors):
-            parts.append("\n" if child.tag == "br" else _plain(child, selectors))
+            if child.tag == "svg":
+                parts.append("\n".join(_Page(selectors).block(child)))
+            else:
+                parts.append("\n" if child.tag == "br" else _plain(child, selectors))
     return "".join(parts)
 
 
