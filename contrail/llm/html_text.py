@@ -25,7 +25,10 @@ _TOKEN = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-_HIDING_RULE = re.compile(r"([^{}]+)\{[^{}]*(?:display\s*:\s*none|visibility\s*:\s*hidden)[^{}]*\}", re.IGNORECASE)
+_STYLE_MARK = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->|\"(?:[^\"\\\n]|\\.)*+\"|'(?:[^'\\\n]|\\.)*+'|[{};]", re.DOTALL)
+_DECLARATION = re.compile(r"\s*(display|visibility)\s*:\s*([\w-]+)[^!]*(!\s*important)?\s*", re.IGNORECASE)
+_MEDIA_PART = re.compile(r"[()]|[<>]=?|=|:|[^\s()<>=:]+")
+_LENGTH = re.compile(r"([\d.]+)(px|em|rem|)")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 
@@ -59,6 +62,12 @@ _CLOSES_PARAGRAPH = SPACED | frozenset(
     "address article aside center details dialog dd div dt figcaption footer form header hgroup li main menu nav section summary".split()
 )
 _PARAGRAPH = (frozenset(("p",)), frozenset("td th li button object caption table".split()))
+# The screen that pages are read on: sizes in pixels, other features by their value.
+SCREEN_SIZES = {"width": 1280.0, "height": 800.0, "device-width": 1280.0, "device-height": 800.0}
+SCREEN = {
+    "orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine", "scripting": "enabled",
+    "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference", "prefers-contrast": "no-preference", "forced-colors": "none",
+}
 MAX_DEPTH = 150  # deeper elements are placed at this depth, as browsers do
 
 
@@ -113,7 +122,7 @@ def build_tree(html: str) -> tuple[Element, list[str]]:
             continue  # only drawings have elements that close themselves
         if tag in RAW_TEXT:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.IGNORECASE).search(html, at)
-            if tag == "style":
+            if tag == "style" and _on_screen(attributes.get("media", "")):
                 styles.append(html[at : end.start()])
             element.children.append(html[at : end.start()])
             at = end.end()
@@ -123,13 +132,104 @@ def build_tree(html: str) -> tuple[Element, list[str]]:
     return root, styles
 
 
+def _feature(parts: list[str]) -> bool | None:
+    """Whether the screen has a media feature such as ``min-width : 600px`` or ``400px <= width``; None if unknown."""
+    if len(parts) == 5:  # a range with two ends
+        ends = _feature(parts[:3]), _feature(parts[2:])
+        return None if None in ends else all(ends)
+    if len(parts) == 1:
+        return True if parts[0] in SCREEN_SIZES or parts[0] == "color" else SCREEN[parts[0]] != "none" if parts[0] in SCREEN else None
+    if len(parts) != 3:
+        return None
+    name, sign, value = parts
+    if value in SCREEN_SIZES:
+        name, sign, value = value, sign.translate(str.maketrans("<>", "><")), name
+    if sign == ":" and name in SCREEN:
+        return SCREEN[name] == value
+    if sign == ":" and name[:4] in ("min-", "max-"):
+        name, sign = name[4:], ">=" if name[:4] == "min-" else "<="
+    length = _LENGTH.fullmatch(value)
+    if name not in SCREEN_SIZES or not length or length[1].count(".") > 1 or length[1] == ".":
+        return None
+    have, limit = SCREEN_SIZES[name], float(length[1]) * (16 if "em" in length[2] else 1)
+    return (have > limit and ">" in sign) or (have < limit and "<" in sign) or (have == limit and sign in (":", "=", "<=", ">="))
+
+
+def _condition(parts: list[str]) -> bool | None:
+    """Whether one media query holds; takes its words from the end of ``parts``, up to a closing bracket."""
+    result, joint, negated, feature = None, "", False, []
+    while parts and (part := parts.pop()) != ")":
+        if part in ("and", "or", "not", "only"):
+            joint, negated = (joint, not negated) if part == "not" else (part, negated)
+            continue
+        if part == "(":
+            value = _condition(parts)
+        elif part in ("all", "screen", "print", "speech"):
+            value = part in ("all", "screen")
+            if negated:  # "not" before a medium turns the whole query round
+                rest = _condition(parts[:-1]) if parts else True  # without the "and"
+                parts.clear()
+                return None if value and rest is None else not (value and rest)
+        else:
+            feature.append(part)
+            continue
+        value = value if value is None or not negated else not value
+        negated = False
+        if joint == "and":
+            result = False if False in (result, value) else None if None in (result, value) else True
+        elif joint == "or":
+            result = True if True in (result, value) else None if None in (result, value) else False
+        else:
+            result = value
+    return _feature(feature) if feature else result
+
+
+def _on_screen(media: str) -> bool:
+    """Whether a list of media queries holds for a normal screen; what is unknown does not."""
+    queries = [_MEDIA_PART.findall(query)[::-1] for query in media.lower().split(",")]
+    return not media.strip() or any(query.count("(") < 100 and _condition(query) for query in queries)
+
+
+def _open_block(head: str, outer: tuple[str, ...] | None, applies: bool) -> tuple[tuple[str, ...] | None, bool]:
+    """Simple selectors of a block (None outside of rules), and whether it applies."""
+    if not head.startswith("@"):
+        simple = [s.strip() for s in head.split(",")] if outer is None else []
+        return tuple(s for s in simple if re.fullmatch(r"[.#]?[\w-]+", s)), applies
+    name, condition = re.fullmatch(r"@([\w-]*)(.*)", head, re.DOTALL).groups()
+    if name.lower() == "media":
+        return outer, applies and _on_screen(condition)
+    return outer, applies and (name.lower() == "layer" or (name.lower() == "supports" and not condition.lower().strip().startswith("not")))
+
+
 def _hidden_selectors(styles: list[str]) -> frozenset[str]:
-    """Simple selectors (tag, .class, #id) that a style sheet hides."""
-    found = set()
+    """Simple selectors (tag, .class, #id) that the style sheets hide on a normal screen.
+
+    A later rule for the same selector replaces an earlier one, so what is
+    hidden only until the screen is wide enough is shown.
+    """
+    hidden: dict[tuple[str, str], tuple[bool, bool]] = {}
     for sheet in styles:
-        for rule in _HIDING_RULE.findall(sheet):
-            found.update(s.strip() for s in rule.split(",") if re.fullmatch(r"[.#]?[\w-]+", s.strip()))
-    return frozenset(found)
+        blocks: list[tuple[tuple[str, ...] | None, bool]] = [(None, True)]
+        text, at = "", 0
+        for mark in _STYLE_MARK.finditer(sheet + "}"):
+            text += sheet[at : mark.start()]
+            at = mark.end()
+            if mark[0] == "{":
+                blocks.append(_open_block(text.strip(), *blocks[-1]))
+            elif mark[0] in (";", "}"):
+                selectors, applies = blocks[-1]
+                if selectors and applies and (found := _DECLARATION.fullmatch(text)):
+                    name, value, important = found[1].lower(), found[2].lower(), bool(found[3])
+                    for selector in selectors:
+                        if important or not hidden.get((selector, name), (False, False))[1]:
+                            hidden[selector, name] = value in ("none", "hidden", "collapse"), important
+                if mark[0] == "}" and len(blocks) > 1:
+                    blocks.pop()
+            else:
+                text += mark[0] if mark[0][0] in "\"'" else ""
+                continue
+            text = ""
+    return frozenset(selector for (selector, _), (is_hidden, _) in hidden.items() if is_hidden)
 
 
 def _is_hidden(element: Element, selectors: frozenset[str]) -> bool:
