@@ -92,6 +92,15 @@ def _running_sums(raw: np.ndarray) -> np.ndarray:
     return sums
 
 
+def word_codes(tokens: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of every word."""
+    sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+    raw = np.frombuffer(b"".join(tokens), np.uint8)
+    end, sums = np.cumsum(sizes), _running_sums(raw)
+    first = end - sizes
+    return mix((sums[end] - sums[first]) * _power(_RATIO_INVERSE, len(raw) + 1)[first])
+
+
 def shingles(tokens: list[bytes], size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of every run of ``size`` words.
 
