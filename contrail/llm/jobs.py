@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.decontamination import benchmark_matches
+from contrail.llm.hard_negatives import hard_negatives
 from contrail.llm.html_text import extract_text
+from contrail.llm.importance import importance_sample
 from contrail.llm.language_model import score_documents
 from contrail.llm.neighbours import nearest_neighbours
 from contrail.llm.packing import pack_documents
 from contrail.llm.personal_data import KINDS, fit_potentials, personal_data
 from contrail.llm.quality import fit_quality
+from contrail.llm.repeated_passages import without_repeats
 from contrail.llm.similarity_join import near_duplicates
 from contrail.llm.text import fold
 from contrail.llm.toxicity import fit_toxicity
@@ -30,6 +33,7 @@ TEXT_FOLDS, TEXT_HELD_OUT = 7, 2
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 QUERY_EVERY = 20
+ANCHOR_EVERY = 100
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -129,3 +133,27 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they read like benchmark items, with all weights and scores."""
+    drawn = importance_sample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every vector whose id is divisible by 100.
+
+    Every seventh vector gets the next label, a known share of wrong labels
+    that a user of the negatives can measure against.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(read_table(spark, folder, "embeddings"), F.col("vec_id") % ANCHOR_EVERY == 0, label_col=label)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of words removed from every document as repeated passages, and a digest of those kept."""
+    found = without_repeats(read_table(spark, folder, "documents"))
+    return found.select(
+        "doc_id", "unique.n_words", "unique.n_removed", F.sha2(F.col("unique.text").cast("binary"), 256).alias("kept_sha256"), "unique.spans"
+    )

@@ -101,6 +101,13 @@ def word_codes(tokens: list[bytes]) -> np.ndarray:
     return mix((sums[end] - sums[first]) * _power(_RATIO_INVERSE, len(raw) + 1)[first])
 
 
+def run_codes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` neighbouring values; there must be so many."""
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * _power(_RATIO, len(codes)), out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * _power(_RATIO_INVERSE, len(codes))[: len(codes) - size + 1])
+
+
 def shingles(tokens: list[bytes], size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of every run of ``size`` words.
 
