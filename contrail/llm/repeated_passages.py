@@ -33,7 +33,7 @@ from contrail.operators.graph import checkpointed
 from contrail.session import scratch_path
 
 WINDOW_WORDS = 35
-BLOCK_BYTES = 16_000_000  # text hashed at once
+BLOCK_BYTES = 4_000_000  # text hashed at once
 RESULT = "n_words long, n_removed long, text string, spans array<struct<start: long, length: long>>"
 
 
