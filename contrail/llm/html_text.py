@@ -2,14 +2,15 @@
 
 A small tree builder repairs real-world markup: it closes paragraphs, list
 items and table cells where the next tag implies it and ignores stray end
-tags.  The tree is then rendered: hidden elements are skipped, blocks keep
-their spacing, list items their markers and indents, and table cells line up
+tags.  The tree is then rendered: hidden elements are skipped, as the page's style
+sheets say, blocks keep their spacing, list items their markers and indents, and table cells line up
 in columns.  Nothing visible is judged to be clutter; all of it is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from itertools import zip_longest
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_START = re.compile(r"<(?=[!?]|/?[a-zA-Z])")
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
     # A quote opens a value only behind "=", and only if it is closed again.
@@ -29,12 +31,13 @@ _STYLE_MARK = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->|\"(?:[^\"\\\n]|\\.)*+\"|'(?
 _DECLARATION = re.compile(r"\s*(display|visibility)\s*:\s*([\w-]+)[^!]*(!\s*important)?\s*", re.IGNORECASE)
 _MEDIA_PART = re.compile(r"[()]|[<>]=?|=|:|[^\s()<>=:]+")
 _LENGTH = re.compile(r"([\d.]+)(px|em|rem|)")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.IGNORECASE)
+_COMPOUND = re.compile(r"(>?)(\*|[\w-]+)?((?:[.#][\w-]+)*)")
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = frozenset("script style textarea title".split())
-NEVER_SHOWN = frozenset("head script style title template link meta object iframe audio video canvas datalist".split())
+NEVER_SHOWN = frozenset("head script noscript style title template link meta object iframe audio video canvas datalist".split())
+BUTTONS = {"submit": "Submit", "reset": "Reset", "button": ""}  # inputs that show a label, and which without a value
 NEVER_DRAWN = frozenset("desc defs metadata".split())  # the same inside svg
 # Blocks with an empty line around them, and blocks that only start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
@@ -68,6 +71,8 @@ SCREEN = {
     "orientation": "landscape", "hover": "hover", "any-hover": "hover", "pointer": "fine", "any-pointer": "fine", "scripting": "enabled",
     "prefers-color-scheme": "light", "prefers-reduced-motion": "no-preference", "prefers-contrast": "no-preference", "forced-colors": "none",
 }
+# Table cells with longer lines, or more of them, are laid out as blocks.
+CELL_WIDTH, CELL_LINES = 60, 8
 MAX_DEPTH = 150  # deeper elements are placed at this depth, as browsers do
 
 
@@ -94,9 +99,13 @@ def build_tree(html: str) -> tuple[Element, list[str]]:
     """The repaired element tree of a page, and its style sheets."""
     path, styles, at = [Element("", {})], [], 0
     root = path[0]
-    while match := _TOKEN.search(html, at):
-        if match.start() > at:
-            path[-1].children.append(html[at : match.start()])
+    while start := _START.search(html, at):
+        if start.start() > at:
+            path[-1].children.append(html[at : start.start()])
+        match = _TOKEN.match(html, start.start())
+        if not match:  # what follows an unfinished tag belongs to it, as in browsers
+            at = len(html)
+            break
         at = match.end()
         if not match["name"]:
             continue
@@ -190,66 +199,140 @@ def _on_screen(media: str) -> bool:
     return not media.strip() or any(query.count("(") < 100 and _condition(query) for query in queries)
 
 
-def _open_block(head: str, outer: tuple[str, ...] | None, applies: bool) -> tuple[tuple[str, ...] | None, bool]:
-    """Simple selectors of a block (None outside of rules), and whether it applies."""
+def _selector(text: str) -> tuple[tuple[bool, frozenset[str]], ...] | None:
+    """Parts of a selector such as ``#a div.b > .c``: whether each is a child of the one before, and the names it asks for."""
+    parts = []
+    for part in re.sub(r"\s*>\s*", " >", text.strip()).split():
+        found = _COMPOUND.fullmatch(part)
+        if not found:
+            return None  # rules for states such as :hover, or for attributes
+        names = re.findall(r"[.#][\w-]+", found[3])
+        parts.append((bool(found[1]), frozenset(names + ([found[2].lower()] if found[2] and found[2] != "*" else []))))
+    return tuple(parts) or None
+
+
+def _open_block(head: str, outer: list | None, applies: bool) -> tuple[list | None, bool]:
+    """Selectors of a block (None outside of rules), and whether it applies."""
     if not head.startswith("@"):
-        simple = [s.strip() for s in head.split(",")] if outer is None else []
-        return tuple(s for s in simple if re.fullmatch(r"[.#]?[\w-]+", s)), applies
+        return [found for s in head.split(",") if (found := _selector(s))] if outer is None else [], applies
     name, condition = re.fullmatch(r"@([\w-]*)(.*)", head, re.DOTALL).groups()
     if name.lower() == "media":
         return outer, applies and _on_screen(condition)
     return outer, applies and (name.lower() == "layer" or (name.lower() == "supports" and not condition.lower().strip().startswith("not")))
 
 
-def _hidden_selectors(styles: list[str]) -> frozenset[str]:
-    """Simple selectors (tag, .class, #id) that the style sheets hide on a normal screen.
-
-    A later rule for the same selector replaces an earlier one, so what is
-    hidden only until the screen is wide enough is shown.
-    """
-    hidden: dict[tuple[str, str], tuple[bool, bool]] = {}
-    for sheet in styles:
-        blocks: list[tuple[tuple[str, ...] | None, bool]] = [(None, True)]
-        text, at = "", 0
-        for mark in _STYLE_MARK.finditer(sheet + "}"):
-            text += sheet[at : mark.start()]
-            at = mark.end()
-            if mark[0] == "{":
-                blocks.append(_open_block(text.strip(), *blocks[-1]))
-            elif mark[0] in (";", "}"):
-                selectors, applies = blocks[-1]
-                if selectors and applies and (found := _DECLARATION.fullmatch(text)):
-                    name, value, important = found[1].lower(), found[2].lower(), bool(found[3])
-                    for selector in selectors:
-                        if important or not hidden.get((selector, name), (False, False))[1]:
-                            hidden[selector, name] = value in ("none", "hidden", "collapse"), important
-                if mark[0] == "}" and len(blocks) > 1:
-                    blocks.pop()
-            else:
-                text += mark[0] if mark[0][0] in "\"'" else ""
+def _names(element: Element) -> frozenset[str]:
+    """Tag, id and classes of an element, as selectors write them."""
+    if not element.attributes:
+        return frozenset((element.tag,))
+    classes = ["." + name for name in element.attributes.get("class", "").split()]
+    return frozenset((element.tag, f"#{element.attributes.get('id')}", *classes))
+
+
+class StyleRules:
+    """The rules of a page that decide what a normal screen shows."""
+
+    def __init__(self, sheets: list[str]):
+        # By one name that an element must have: selector, property, weight and value.
+        self.rules: dict[str, list[tuple]] = defaultdict(list)
+        order = 0
+        for sheet in sheets:
+            blocks: list[tuple[list | None, bool]] = [(None, True)]
+            text, at = "", 0
+            for mark in _STYLE_MARK.finditer(sheet + "}"):
+                text += sheet[at : mark.start()]
+                at = mark.end()
+                if mark[0] == "{":
+                    blocks.append(_open_block(text.strip(), *blocks[-1]))
+                elif mark[0] in (";", "}"):
+                    selectors, applies = blocks[-1]
+                    if selectors and applies and (found := _DECLARATION.fullmatch(text)):
+                        order += 1
+                        for selector in selectors:
+                            names = [name for _, part in selector for name in part]
+                            ids, classes = (sum(name[0] == sign for name in names) for sign in "#.")
+                            weight = (bool(found[3]), ids, classes, len(names), order)
+                            key = min(selector[-1][1], default="*")  # ids and classes sort before tags
+                            self.rules[key].append((selector, found[1].lower(), weight, found[2].lower()))
+                    if mark[0] == "}" and len(blocks) > 1:
+                        blocks.pop()
+                else:
+                    text += mark[0] if mark[0][0] in "\"'" else ""
+                    continue
+                text = ""
+
+    def style(self, element: Element, path: list[frozenset[str]]) -> dict[str, str]:
+        """``display`` and ``visibility`` of the innermost element of ``path``, as far as they are set."""
+        best: dict[str, tuple[tuple, str]] = {}
+        if self.rules:
+            for name in (*path[-1], "*"):
+                for selector, what, weight, value in self.rules.get(name, ()):
+                    if (what not in best or weight > best[what][0]) and _applies(selector, path):
+                        best[what] = weight, value
+        if "style" in element.attributes:
+            for text in element.attributes["style"].split(";"):
+                if found := _DECLARATION.fullmatch(text):
+                    weight = (bool(found[3]), 1000)
+                    if weight >= best.get(found[1].lower(), (weight,))[0]:
+                        best[found[1].lower()] = weight, found[2].lower()
+        if "hidden" in element.attributes:
+            best.setdefault("display", ((), "none"))
+        return {what: value for what, (_, value) in best.items()}
+
+
+def _applies(selector: tuple[tuple[bool, frozenset[str]], ...], path: list[frozenset[str]]) -> bool:
+    """Whether a selector fits the innermost element of ``path``."""
+    if not selector[-1][1] <= path[-1]:
+        return False
+    reached = None  # places in the path where the parts so far end
+    for is_child, names in selector:
+        fits = [k for k, found in enumerate(path) if names <= found]
+        if reached is not None:
+            fits = [k for k in fits if (k - 1 in reached if is_child else reached and k > min(reached))]
+        reached = set(fits)
+    return len(path) - 1 in reached
+
+
+class _View:
+    """What is open while a page is walked: names of the open elements, and whether text is visible there."""
+
+    def __init__(self, rules: StyleRules):
+        self.rules, self.path, self.visible = rules, [], True
+
+    def children(self, parent: Element) -> Iterator[Element | str]:
+        """Texts and elements that take up room; each element is open until the next one is asked for."""
+        summary = None
+        if parent.tag == "details" and "open" not in parent.attributes:
+            summary = next((c for c in parent.children if not isinstance(c, str) and c.tag == "summary"), parent)
+        for child in parent.children:
+            if summary is not None and child is not summary:
                 continue
-            text = ""
-    return frozenset(selector for (selector, _), (is_hidden, _) in hidden.items() if is_hidden)
+            if isinstance(child, str):
+                if self.visible:
+                    yield child
+                continue
+            if child.tag in NEVER_SHOWN or (child.tag == "dialog" and "open" not in child.attributes):
+                continue
+            self.path.append(_names(child))
+            style = self.rules.style(child, self.path) if self.rules.rules or child.attributes else {}
+            if style.get("display") != "none":
+                before = self.visible
+                if "visibility" in style:
+                    self.visible = style["visibility"] not in ("hidden", "collapse") and (self.visible or style["visibility"] != "inherit")
+                yield child
+                self.visible = before
+            self.path.pop()
 
 
-def _is_hidden(element: Element, selectors: frozenset[str]) -> bool:
-    tag, attributes = element.tag, element.attributes
-    if tag in NEVER_SHOWN or (tag == "dialog" and "open" not in attributes):
-        return True
-    if attributes and ("hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))):
-        return True
-    return bool(selectors) and (
-        tag in selectors
-        or f"#{attributes.get('id')}" in selectors
-        or any(f".{name}" in selectors for name in attributes.get("class", "").split())
-    )
+def _text(raw: str) -> str:
+    return _SPACE.sub(" ", unescape(raw)).strip(" ")
 
 
 class _Page:
     """Lines of one block under construction."""
 
-    def __init__(self, selectors: frozenset[str]):
-        self.selectors, self.lines, self.inline, self.gap = selectors, [], [], False
+    def __init__(self, view: _View):
+        self.view, self.lines, self.inline, self.gap = view, [], [], False
 
     def end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self.inline)).strip(" ")
@@ -264,18 +347,19 @@ class _Page:
             self.lines += lines
             self.gap = False
 
-    def block(self, element: Element) -> list[str]:
-        inner = _Page(self.selectors)
-        inner.walk(element)
+    def block(self, element: Element, whole: bool = False) -> list[str]:
+        """The lines of an element's content, or of the element as a ``whole``."""
+        inner = _Page(self.view)
+        (inner.element if whole else inner.walk)(element)
         inner.end_line()
         return inner.lines
 
     def drawing(self, parent: Element) -> None:
         """The labels of an svg element; those with a place of their own stand apart."""
-        for child in parent.children:
+        for child in self.view.children(parent):
             if isinstance(child, str):
                 self.inline.append(unescape(child))
-            elif child.tag not in NEVER_DRAWN and not _is_hidden(child, self.selectors):
+            elif child.tag not in NEVER_DRAWN:
                 if child.attributes.get("display") == "none" or child.attributes.get("visibility") in ("hidden", "collapse"):
                     continue
                 apart = " " if child.tag in ("text", "foreignobject") or not child.attributes.keys().isdisjoint(("x", "y", "dy")) else ""
@@ -287,16 +371,20 @@ class _Page:
         if parent.tag == "svg":
             self.drawing(parent)
             return
-        for child in parent.children:
+        for child in self.view.children(parent):
             if isinstance(child, str):
                 self.inline.append(unescape(child) if "&" in child else child)
-            elif not _is_hidden(child, self.selectors):
+            else:
                 self.element(child)
 
     def element(self, element: Element) -> None:
         tag = element.tag
         if tag == "br":
             self.end_line()
+        elif tag == "input":
+            kind = element.attributes.get("type", "").lower()
+            if kind in BUTTONS and self.view.visible:
+                self.inline.append(f" {element.attributes.get('value', BUTTONS[kind])} ")
         elif tag not in BLOCKS:
             self.walk(element)
         else:
@@ -307,7 +395,7 @@ class _Page:
             elif tag == "table":
                 self.add(self.table(element))
             elif tag == "pre":
-                self.add(_plain(element, self.selectors).strip("\n").split("\n"))
+                self.add(self.plain(element).strip("\n").split("\n"))
             elif tag in ("blockquote", "dd"):
                 self.add([f"    {line}" if line else "" for line in self.block(element)])
             else:
@@ -316,76 +404,85 @@ class _Page:
             self.gap |= tag in SPACED
 
     def items(self, element: Element) -> list[str]:
-        start = element.attributes.get("start", "1")
-        number = int(start) if re.fullmatch(r"-?\d{1,9}", start) else 1
+        number = _whole(element.attributes.get("start"), 1)
         lines: list[str] = []
-        for child in element.children:
+        for child in self.view.children(element):
             if isinstance(child, str):
-                lines += [_SPACE.sub(" ", unescape(child)).strip(" ")] if child.strip() else []
-            elif not _is_hidden(child, self.selectors):
-                wrapper = Element("", {})
-                wrapper.children = [child]
-                content = self.block(wrapper)
-                if child.tag != "li":
-                    lines += [f"  {line}" for line in content]
-                    continue
-                marker = f"{number}. " if element.tag == "ol" else "- "
-                number += 1
-                lines += [(marker if k == 0 else " " * len(marker)) + line if line else "" for k, line in enumerate(content)]
+                lines += [_text(child)] if child.strip() else []
+                continue
+            content = self.block(child, whole=True)
+            if child.tag != "li":
+                lines += [f"  {line}" for line in content]
+                continue
+            number = _whole(child.attributes.get("value"), number)
+            marker = f"{number}. " if element.tag == "ol" else "- "
+            number += 1
+            lines += [(marker if k == 0 else " " * len(marker)) + line if line else "" for k, line in enumerate(content)]
         return lines
 
     def table(self, element: Element) -> list[str]:
+        """The rows of a table, short cells below each other; text outside of cells comes first."""
         before: list[str] = []
         rows: list[list[list[str]]] = []
-        parts = [element]
-        while parts:
-            part = parts.pop(0)
-            if isinstance(part, str):
-                before += [_SPACE.sub(" ", unescape(part)).strip(" ")] if part.strip() else []
-            elif part is not element and _is_hidden(part, self.selectors):
-                continue
-            elif part is element or part.tag in _PARTS:
-                parts = part.children + parts
-            elif part.tag == "tr":
-                row: list[list[str]] = []
-                for cell in part.children:
-                    if isinstance(cell, str):
-                        if cell.strip():
-                            row.append([_SPACE.sub(" ", unescape(cell)).strip(" ")])
-                    elif not _is_hidden(cell, self.selectors):
-                        span = cell.attributes.get("colspan", "1")
-                        row.append(self.block(cell))
-                        row += [[]] * (min(int(span), 100) - 1 if re.fullmatch(r"\d{1,4}", span) else 0)
-                rows.append(row)
-            elif part.tag in _CELLS:  # cells without a row
-                rows.append([self.block(part)])
+
+        def collect(part: Element) -> None:
+            for child in self.view.children(part):
+                if isinstance(child, str):
+                    before.extend([_text(child)] if child.strip() else [])
+                elif child.tag in _PARTS:
+                    collect(child)
+                elif child.tag == "tr":
+                    rows.append(self.cells(child))
+                elif child.tag in _CELLS:  # cells without a row
+                    rows.append([self.block(child)])
+                else:
+                    before.extend(self.block(child, whole=True))
+
+        collect(element)
+        aligned = [all(len(cell) <= CELL_LINES and all(len(line) <= CELL_WIDTH for line in cell) for cell in row) for row in rows]
+        short = [row for row, fits in zip(rows, aligned) if fits]
+        widths = [max((len(line) for cell in column for line in cell), default=0) for column in zip_longest(*short, fillvalue=[])]
+        lines = before
+        for row, fits in zip(rows, aligned):
+            if fits:
+                for line in zip_longest(*row, fillvalue=""):
+                    lines.append("  ".join(text.ljust(width) for text, width in zip(line, widths)).rstrip(" "))
             else:
-                before += self.block(part)
-        widths = [max((len(line) for cell in column for line in cell), default=0) for column in zip_longest(*rows, fillvalue=[])]
-        lines = list(before)
-        for row in rows:
-            for line in zip_longest(*row, fillvalue=""):
-                lines.append("  ".join(text.ljust(width) for text, width in zip(line, widths)).rstrip(" "))
+                lines += [line for cell in row for line in cell]
         return lines
 
-
-def _plain(element: Element, selectors: frozenset[str]) -> str:
-    parts = []
-    for child in element.children:
-        if isinstance(child, str):
-            parts.append(unescape(child))
-        elif not _is_hidden(child, selectors):
-            if child.tag == "svg":
-                parts.append("\n".join(_Page(selectors).block(child)))
+    def cells(self, row: Element) -> list[list[str]]:
+        found: list[list[str]] = []
+        for cell in self.view.children(row):
+            if isinstance(cell, str):
+                found += [[_text(cell)]] if cell.strip() else []
+            else:
+                found.append(self.block(cell))
+                found += [[]] * (min(_whole(cell.attributes.get("colspan"), 1), 100) - 1)
+        return found
+
+    def plain(self, element: Element) -> str:
+        """Text whose spaces and line breaks are kept."""
+        parts = []
+        for child in self.view.children(element):
+            if isinstance(child, str):
+                parts.append(unescape(child))
+            elif child.tag == "svg":
+                parts.append("\n".join(self.block(child)))
             else:
-                parts.append("\n" if child.tag == "br" else _plain(child, selectors))
-    return "".join(parts)
+                parts.append("\n" if child.tag == "br" else self.plain(child))
+        return "".join(parts)
+
+
+def _whole(value: str | None, default: int) -> int:
+    """An attribute that holds a whole number."""
+    return int(value) if value and re.fullmatch(r"-?\d{1,9}", value.strip()) else default
 
 
 def visible_text(html: str) -> str:
     """The visible text of one page; lines are separated by newlines."""
     root, styles = build_tree(html)
-    page = _Page(_hidden_selectors(styles))
+    page = _Page(_View(StyleRules(styles)))
     page.walk(root)
     page.end_line()
     return "\n".join(page.lines)
