@@ -71,7 +71,8 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of every pattern match that passes its check, in order."""
     found = [(a, 0, b) for a, b in _emails(text)]
     for match in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in match.group().split(".")):
+        parts = [part.lstrip("0") for part in match.group().split(".")]
+        if all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
             found.append((match.start(), 1, match.end()))
     for match in _CARD.finditer(text):
         digits = _digits(match.group()) if match.end() - match.start() >= 12 else ""
