@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 ARCHIVE_BYTES = 1 << 30  # an archive is closed once it is this large
 JOIN_GAP = 64 << 10  # records at most this far apart are read in one request ...
 JOIN_BYTES = 8 << 20  # ... of at most about this size
+TASK_BYTES = 128 << 20  # records read by one task, or fewer if there are more task slots than that needs
 INDEX = "page_id long, url string, record_type string, refers_to long, digest string, archive string, offset long, length long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
 
@@ -122,7 +123,7 @@ def write_archives(
     smallest id is a response and the others are revisits of it.  A NULL
     payload is written as an empty one and a NULL URL as ``about:blank``.
     Pages need an integer id: rows without one are left out, and rows that
-    repeat an id are all written.
+    repeat an id are all written, whether their payloads are equal or not.
     """
     spark = pages.sparkSession
     date = (captured_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -130,23 +131,21 @@ def write_archives(
         F.col(id_col).cast("long").alias("page_id"),
         F.col(url_col).alias("url"),
         F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"),
-    )
+    ).withColumn("key", F.sha2("payload", 256))
     # Which pages revisit which is found on ids and digests alone.  A digest
     # may belong to a large share of all pages, so its one row is repeated
     # for every salt and the pages are spread over the salts.
-    keys = rows.select("page_id", F.sha2("payload", 256).alias("key"), F.octet_length("payload").alias("size")).where(
-        F.col("size") >= revisit_from_bytes
-    )
+    keys = rows.where(F.octet_length("payload") >= revisit_from_bytes).select("page_id", "key")
     groups = keys.groupBy("key").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first < last")
     salted = keys.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(_SALTS)).cast("int"))
     revisits = (
         salted.join(groups.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))), ["key", "salt"])
         .where("page_id > first")
-        .groupBy("page_id")
+        .groupBy("page_id", "key")
         .agg(F.min("first").alias("refers_to"))
     )
     _create_folder(pages, folder)
-    targets = rows.join(revisits, "page_id", "left").withColumn("refers_to", F.coalesce("refers_to", "page_id"))
+    targets = rows.join(revisits, ["page_id", "key"], "left").withColumn("refers_to", F.coalesce("refers_to", "page_id"))
     index = _without_self(targets.mapInPandas(_write(folder, date, archive_bytes), INDEX))
     index.write.parquet(f"{folder}/index")
     return spark.read.schema(INDEX).parquet(f"{folder}/index")
@@ -205,5 +204,9 @@ def read_archives(selected: DataFrame, folder: str, partitions: int | None = Non
     """
     by_place = [F.col("archive"), F.col("offset")]
     placed = selected.select("archive", "offset", "length")
-    spread = placed.repartitionByRange(partitions, *by_place) if partitions else placed.repartitionByRange(*by_place)
+    if partitions is None:  # the index is small, so Spark would plan too few tasks from its size
+        total = placed.agg(F.sum("length")).first()[0] or 0
+        slots = placed.sparkSession.sparkContext.defaultParallelism
+        partitions = max(-(-total // TASK_BYTES), min(slots, total >> 20), 1)
+    spread = placed.repartitionByRange(partitions, *by_place)
     return _without_self(spread.sortWithinPartitions(*by_place).mapInPandas(_read(folder), RECORDS))
