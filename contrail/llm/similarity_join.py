@@ -78,7 +78,7 @@ def _sketch(depth: int, size: int):
                 tokens = words(raw)
                 keys.append(hashlib.md5(b" ".join(tokens)).digest() if tokens else None)
                 tries.append(_prefixes(signature(shingles(tokens, size)), depth) if tokens else None)
-            yield pd.DataFrame({"id": batch["id"], "content": keys, "tries": tries})
+            yield pd.DataFrame({"id": batch["id"], "doc": batch["doc"], "content": keys, "tries": tries})
 
     return run
 
@@ -181,22 +181,22 @@ def near_duplicates(
 
     Documents without words (NULL, empty or only punctuation) are linked to
     nothing and form a class of their own.  Ids are integers; rows without an
-    id are left out and rows that repeat an id and its words count once.
+    id are left out.  Rows that repeat an id and its words count once; with
+    other words they are documents of their own.
     Other columns of ``docs`` are not read.
     """
     depth = stopping_depth(similarity, target=target_recall)
-    rows = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text")
-    )
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), utf8(text_col).alias("text"))
+    rows = rows.withColumn("id", F.xxhash64("doc", "text"))  # ids may repeat with different texts
     sketches = checkpointed(
-        rows.mapInPandas(_sketch(depth, shingle_words), "id long, content binary, tries array<long>").dropDuplicates(
-            ["id", "content"]
+        rows.mapInPandas(_sketch(depth, shingle_words), "id long, doc long, content binary, tries array<long>").dropDuplicates(
+            ["doc", "content"]
         )
     )
     texts = checkpointed(
         sketches.where("content is not null")
         .groupBy("content")
-        .agg(F.min("id").alias("text_id"), F.count(F.lit(1)).alias("copies"), F.min("tries").alias("tries"))
+        .agg(F.min("id").alias("text_id"), F.min("doc").alias("first_doc"), F.count(F.lit(1)).alias("copies"), F.min("tries").alias("tries"))
     )
     nodes = texts.select("text_id", F.posexplode("tries").alias("tree", "prefix"))
     buckets = nodes.groupBy("tree", "prefix").agg(F.min("text_id").alias("dst"), F.max("text_id").alias("_last"))
@@ -234,17 +234,18 @@ def near_duplicates(
     )
     links = verified.groupBy(F.col("id").alias("text_id")).agg(F.sum("texts").alias("texts"), F.sum("docs").alias("docs"))
     by_text = (
-        texts.select("content", "text_id", "copies")
+        texts.select("content", "text_id", "first_doc", "copies")
         .join(links, "text_id", "left")
         .join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
     )
+    named = by_text.where("component is not null").groupBy("component").agg(F.min("first_doc").alias("class_doc"))
     return (
-        sketches.select("id", "content")
-        .join(by_text, "content", "left")
+        sketches.select("doc", "content")
+        .join(by_text.join(named, "component", "left"), "content", "left")
         .select(
-            F.col("id").alias(id_col),
-            F.coalesce("component", "text_id", "id").alias("class_id"),
-            F.coalesce("text_id", "id").alias("text_id"),
+            F.col("doc").alias(id_col),
+            F.coalesce("class_doc", "first_doc", "doc").alias("class_id"),
+            F.coalesce("first_doc", "doc").alias("text_id"),
             (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("docs", F.lit(0))).alias("n_links"),
             F.coalesce("texts", F.lit(0)).cast("long").alias("n_similar_texts"),
         )
