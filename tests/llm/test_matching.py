@@ -54,6 +54,13 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(found[i].class_id == i and found[i].n_links == 0 for i in (200, 201, 202))
 
 
+def test_repeated_ids_keep_the_links_of_all_their_texts(spark):
+    first, second = " ".join(prose(1, 100)), " ".join(prose(2, 100))
+    rows = [(1, first), (1, second), (2, second + " end"), (3, first + " end"), (4, first), (5, first)]
+    found = near_duplicates(spark.createDataFrame([(*r, "", 0) for r in rows], DOCS)).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [(1, 1, 1), (1, 1, 3), (2, 1, 1), (3, 1, 3), (4, 1, 3), (5, 1, 3)]
+
+
 def test_one_large_group_is_verified_in_cells(spark, monkeypatch):
     monkeypatch.setattr("contrail.llm.similarity_join.CELL_TEXTS", 8)
     base = prose(5, 200)
@@ -105,6 +112,21 @@ def test_nearest_neighbours(spark):
     assert neighbours.nearest_neighbours(table.where("false"), F.lit(True)).count() == 0
 
 
+def test_archives_keep_every_payload_of_a_repeated_id(spark, tmp_path):
+    rows = [(1, "u", "a"), (2, "u", "b"), (2, "u", "a"), (2, "u", "a"), (3, "u", "b")]
+    index = web_archive.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    found = sorted((r.page_id, r.payload or "", r.refers_to or 0) for r in web_archive.read_archives(index, str(tmp_path / "a")).collect())
+    assert found == [(1, "a", 0), (2, "", 1), (2, "", 1), (2, "b", 0), (3, "", 2)]
+
+
+def test_archives_are_read_by_many_tasks(spark, tmp_path):
+    noise = random.Random(1)
+    rows = [(k, "u", "".join(chr(noise.randint(33, 1000)) for _ in range(60_000))) for k in range(100)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    read = web_archive.read_archives(web_archive.write_archives(pages, str(tmp_path / "a")), str(tmp_path / "a"))
+    assert read.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_archives_round_trip(spark, tmp_path):
     big = 9_007_199_254_740_993
     rows = [(big, "http://a/ b\r\nc", "<p>é</p>"), (big + 1, None, "<p>é</p>"), (3, "u", None), (4, "u", ""), (5, "u", "x" * 300_000), (None, "u", "y")]
