@@ -10,11 +10,13 @@ without one they use a new folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.plans import activity, companions, contacts, estimates, history, links, network, quality, reports, segments
+from contrail.operators import graph
+from contrail.plans import activity, companions, contacts, demand, directory, erasure, estimates, history, links, network, quality, reports, segments
 from contrail.session import scratch_path
 from contrail.streaming import feed
 from contrail import schemas
@@ -31,17 +33,9 @@ def _legs(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- the five core reports -------------------------------------------------
 
-def _delivered(spark: SparkSession, report: DataFrame, name: str, output: str | None) -> DataFrame:
-    """Write a report as a CSV folder, replacing earlier output, and return what was written."""
-    path = output or scratch_path(spark, name)
-    csv_io.write_report(report, path)
-    return csv_io.read_report(spark, path, name)
-
-
 def total_flights_per_month(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Distinct flights per month of the year, written as CSV and sorted by month."""
-    report = reports.total_flights_per_month(_legs(spark, folder))
-    return _delivered(spark, report, "totalFlightsPerMonth", output).orderBy(F.col("month").asc_nulls_first())
+    return _delivered(spark, reports.total_flights_per_month(_legs(spark, folder)), "TotalFlightsPerMonth", output)
 
 
 def most_frequent_fliers(
@@ -49,23 +43,19 @@ def most_frequent_fliers(
 ) -> DataFrame:
     """Top ``limit`` passengers by leg rows, joined to their names and written as CSV."""
     report = reports.most_frequent_fliers(_legs(spark, folder), tables.passengers(spark, folder), limit)
-    return _delivered(spark, report, "mostFrequentFliers", output).orderBy(
-        F.desc("totalFlights"), F.col("passengerId").asc_nulls_last()
-    )
+    return _delivered(spark, report, "MostFrequentFliers", output)
 
 
 def longest_run_outside_uk(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Longest run of legs not landing in the UK per passenger, written as CSV."""
-    report = reports.longest_run_outside_uk(_legs(spark, folder))
-    return _delivered(spark, report, "longestRunOutsideUKSize", output)
+    return _delivered(spark, reports.longest_run_outside_uk(_legs(spark, folder)), "LongestRunOutsideUK", output)
 
 
 def total_shared_flights(
     spark: SparkSession, folder: str, min_flights: int = 3, output: str | None = None
 ) -> DataFrame:
     """Pairs sharing at least ``min_flights`` flights, written as CSV."""
-    report = reports.total_shared_flights(_legs(spark, folder), min_flights)
-    return _delivered(spark, report, "totalSharedFlights", output)
+    return _delivered(spark, reports.total_shared_flights(_legs(spark, folder), min_flights), "TotalSharedFlights", output)
 
 
 def total_shared_flights_in_range(
@@ -78,7 +68,11 @@ def total_shared_flights_in_range(
 ) -> DataFrame:
     """Pairs sharing at least ``min_flights`` flights with the lower id's leg in the range, written as CSV."""
     report = reports.total_shared_flights_in_range(_legs(spark, folder), from_date, to_date, min_flights)
-    return _delivered(spark, report, "totalSharedFlightsInRange", output)
+    return _delivered(spark, report, "TotalSharedFlightsInRange", output)
+
+
+def _delivered(spark: SparkSession, report: DataFrame, name: str, output: str | None) -> DataFrame:
+    return reports.deliver(report, name, output or scratch_path(spark, reports.REPORTS[name]))
 
 
 def all_reports(spark: SparkSession, folder: str, output_root: str | None = None) -> DataFrame:
@@ -101,6 +95,21 @@ def reports_from_files(
     return reports.reports_from_files(spark, flight_files, passenger_files, root, from_date, to_date, min_flights)
 
 
+def run_report(
+    spark: SparkSession,
+    flight_files: str | list[str],
+    report: str,
+    passenger_files: str | list[str] | None = None,
+    output_root: str | None = None,
+    from_date: dt.date | str = RANGE_FROM,
+    to_date: dt.date | str = RANGE_TO,
+    min_flights: int | str = 3,
+) -> DataFrame:
+    """One report, chosen by name, of delivered CSV files: written as CSV under ``output_root`` and returned."""
+    root = output_root or scratch_path(spark, "reports")
+    return reports.run_report(spark, report, flight_files, passenger_files, root, from_date, to_date, min_flights)
+
+
 def report_csv_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The in-range pairs report written twice to one CSV folder, then read back."""
     path = output or scratch_path(spark, "totalSharedFlightsInRange")
@@ -371,6 +380,35 @@ def journeys(spark: SparkSession, folder: str, max_days: int = 1) -> DataFrame:
     return history.journeys(_legs(spark, folder), max_days)
 
 
+def passenger_directory(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The passenger table and delivered passenger files merged into one clean row per passenger.
+
+    Written to ``target``/directory; records without an id go to ``target``/set_aside.
+    """
+    root = target or scratch_path(spark, "passenger_directory")
+    delivered = load_passenger_files(spark, folder, f"{root}/files")
+    return directory.write_directory(tables.passengers(spark, folder), delivered, root)
+
+
+def erase_lapsed_passengers(
+    spark: SparkSession, folder: str, since: dt.date | str = dt.date(2017, 7, 1), target: str | None = None
+) -> DataFrame:
+    """All tables written anew below ``target`` without passengers whose last flight was before ``since``; one row for each of them."""
+    read = {name: tables.read_table(spark, folder, name) for name in erasure.COUNTS}
+    return erasure.erase_lapsed_passengers(read, since, target or scratch_path(spark, "remaining"))
+
+
+# --- forecasts ------------------------------------------------------------------
+
+def route_demand_forecast(spark: SparkSession, folder: str, cutoff: dt.date | str = dt.date(2017, 8, 1), days: int = 28) -> DataFrame:
+    """Expected passengers per route and day for the ``days`` from ``cutoff`` on; logs the error where legs tell the true numbers."""
+    forecast, daily = demand.route_demand_forecast(_legs(spark, folder), cutoff, days)
+    forecast = graph.checkpointed(forecast)
+    if not daily.where(F.col("date") >= F.lit(cutoff)).isEmpty():
+        logging.getLogger(__name__).info("squared error of the route forecast: %.1f", demand.squared_error(forecast, daily))
+    return forecast
+
+
 # --- estimates ----------------------------------------------------------------
 
 def approx_flights_per_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,23 +24,30 @@ from pyspark.sql import types as T
 
 from contrail import schemas
 
-# Commas outside double quotes: a comma followed by an even number of quotes.
-_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Quoted text, in a line read backwards: an opening quote that is never closed then quotes nothing.
+_QUOTED = '"[^"]*("|$)'
 
 _PARSE_OPTIONS = {"escape": '"', "dateFormat": "yyyy-MM-dd", "mode": "PERMISSIVE"}
 
 
+def is_data() -> Column:
+    """Whether a line carries data: it is neither a file's first line nor empty."""
+    return (F.col("line_no") != 1) & (F.col("line") != "")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
-    """Lines that carry data: neither a file's first line nor empty."""
-    return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    """The lines that carry data."""
+    return lines.where(is_data())
 
 
 def field_count(line: str | Column = "line") -> Column:
     """Number of comma-separated fields of a CSV line, quotes respected."""
-    return F.size(F.split(F.col(line) if isinstance(line, str) else line, _SEPARATOR, -1))
+    plain = F.regexp_replace(F.reverse(F.col(line) if isinstance(line, str) else line), _QUOTED, "")
+    return 1 + F.length(plain) - F.length(F.replace(plain, F.lit(","), F.lit("")))
 
 
-def _typed(schema: T.StructType) -> Column:
+def typed_fields(schema: T.StructType) -> Column:
+    """The fields of a line as a struct; a value that is not of its field's type is NULL."""
     return F.from_csv(F.col("line"), schemas.ddl(schema), _PARSE_OPTIONS)
 
 
@@ -56,7 +63,7 @@ def parse(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """
     names = schema.fieldNames()
     parsed = data_lines(lines).select(
-        "file", "line_no", "line", _typed(schema).alias("_t"), _raw(schema).alias("_r")
+        "file", "line_no", "line", typed_fields(schema).alias("_t"), _raw(schema).alias("_r")
     )
     bad_value = F.lit(False)
     for f in schema.fields:
