@@ -24,8 +24,16 @@ from contrail.llm.text import labelled_sample, utf8
 PASSAGE_WORDS = 64
 MAX_TRAINING_DOCS = 6_000
 HIDDEN = 12
-_BYTES = 128  # every non-ASCII byte counts as the last class
-N_FEATURES = _BYTES + 3
+_WIDE = 64  # classes of the bytes of other characters
+_CLASSES = 128 + _WIDE
+N_FEATURES = _CLASSES + 3
+
+
+def _classes(raw: np.ndarray) -> np.ndarray:
+    """The class of every byte: itself if ASCII, else a hash of it and the byte before it in its character."""
+    before = np.where(raw < 0xC0, np.roll(raw, 1), 0).astype(np.uint32)
+    mixed = (before << np.uint32(8) | raw) * np.uint32(0x9E3779B1) >> np.uint32(26)
+    return np.where(raw < 128, raw, 128 + mixed)
 
 
 def passages(raw: bytes | None) -> np.ndarray:
@@ -40,14 +48,14 @@ def passages(raw: bytes | None) -> np.ndarray:
         return np.zeros((1, N_FEATURES), np.float32)
     groups = [tokens[at : at + PASSAGE_WORDS] for at in range(0, len(tokens), PASSAGE_WORDS)]
     joined = [b"".join(group) for group in groups]
-    codes = np.minimum(np.frombuffer(b"".join(joined), np.uint8), _BYTES - 1)
+    codes = _classes(np.frombuffer(b"".join(joined), np.uint8))
     sizes = np.array([len(j) for j in joined])
     n_words = np.array([len(group) for group in groups])
-    counts = np.bincount(np.repeat(np.arange(len(groups)) * _BYTES, sizes) + codes, minlength=len(groups) * _BYTES)
+    counts = np.bincount(np.repeat(np.arange(len(groups)) * _CLASSES, sizes) + codes, minlength=len(groups) * _CLASSES)
     distinct = np.array([len(set(group)) for group in groups])
     return np.column_stack(
         (
-            np.sqrt(counts.reshape(-1, _BYTES) / n_words[:, None]),
+            np.sqrt(counts.reshape(-1, _CLASSES) / n_words[:, None]),
             1 - distinct / n_words,
             np.log(n_words),
             np.log(sizes / n_words),
