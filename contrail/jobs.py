@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import graph
-from contrail.plans import activity, companions, contacts, demand, directory, erasure, estimates, history, links, network, quality, reports, segments
+from contrail.plans import activity, companions, contacts, demand, directory, erasure, estimates, history, links, network, patterns, quality, reports, segments
 from contrail.session import scratch_path
 from contrail.streaming import feed
 from contrail import schemas
@@ -330,6 +330,11 @@ def travel_group_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return network.travel_group_sizes(_legs(spark, folder))
 
 
+def travel_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Communities of the frequent co-travel network that mostly travel among themselves."""
+    return network.travel_communities(_legs(spark, folder))
+
+
 def co_travel_triangles(spark: SparkSession, folder: str) -> DataFrame:
     """Co-travel triangles each passenger belongs to."""
     return network.co_travel_triangles(_legs(spark, folder))
@@ -380,6 +385,11 @@ def journeys(spark: SparkSession, folder: str, max_days: int = 1) -> DataFrame:
     return history.journeys(_legs(spark, folder), max_days)
 
 
+def destination_patterns(spark: SparkSession, folder: str, min_share: float = 0.05) -> DataFrame:
+    """Sequences of destinations that at least ``min_share`` of all passengers visit one after another."""
+    return patterns.destination_patterns(journeys(spark, folder), min_share)
+
+
 def passenger_directory(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The passenger table and delivered passenger files merged into one clean row per passenger.
 
