@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import graph
-from contrail.plans import activity, companions, contacts, demand, directory, erasure, estimates, history, links, network, patterns, quality, reports, segments
+from contrail.plans import activity, companions, contacts, demand, directory, erasure, estimates, history, identities, links, network, patterns, quality, reports, segments
 from contrail.session import scratch_path
 from contrail.streaming import feed
 from contrail import schemas
@@ -400,6 +400,11 @@ def passenger_directory(spark: SparkSession, folder: str, target: str | None = N
     return directory.write_directory(tables.passengers(spark, folder), delivered, root)
 
 
+def same_person_ids(spark: SparkSession, folder: str, min_probability: float = 0.8) -> DataFrame:
+    """Passenger ids that belong to one person, told by names and travel companions."""
+    return identities.same_person_ids(_legs(spark, folder), tables.passengers(spark, folder), min_probability=min_probability)
+
+
 def erase_lapsed_passengers(
     spark: SparkSession, folder: str, since: dt.date | str = dt.date(2017, 7, 1), target: str | None = None
 ) -> DataFrame:
