@@ -8,6 +8,8 @@ letters, digits and non-ASCII characters.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,18 @@ def words(raw: bytes | None) -> list[bytes]:
     return raw.translate(WORD_TABLE).split() if raw else []
 
 
+def split_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The words between white space: the distinct ones, and for every word its number among them and its text's."""
+    lists = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).cast(pa.large_string(), safe=False))
+    found = lists.flatten().dictionary_encode()
+    vocabulary = found.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    word, text = found.indices.to_numpy(), pc.list_parent_indices(lists).to_numpy()
+    if b"" in vocabulary:  # white space at an end of a text leaves an empty word there
+        filled = word != vocabulary.index(b"")
+        word, text = word[filled], text[filled]
+    return vocabulary, word, text
+
+
 def utf8(column: str | Column) -> Column:
     """The UTF-8 bytes of a string column, as the Python side of an operator reads them."""
     return (F.col(column) if isinstance(column, str) else column).cast("binary")
