@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import graph
-from contrail.plans import activity, companions, contacts, demand, directory, erasure, estimates, history, identities, links, network, patterns, quality, reports, segments
+from contrail.plans import activity, anomalies, companions, contacts, demand, directory, erasure, estimates, history, identities, links, network, patterns, quality, reports, segments
 from contrail.session import scratch_path
 from contrail.streaming import feed
 from contrail import schemas
@@ -424,6 +424,13 @@ def route_demand_forecast(spark: SparkSession, folder: str, cutoff: dt.date | st
     return forecast
 
 
+def unusual_route_days(
+    spark: SparkSession, folder: str, first_day: dt.date | str = dt.date(2017, 1, 1), last_day: dt.date | str = dt.date(2017, 12, 31)
+) -> DataFrame:
+    """Days on which far more or far fewer passengers than usual flew a route."""
+    return anomalies.unusual_route_days(_legs(spark, folder), first_day, last_day)
+
+
 # --- estimates ----------------------------------------------------------------
 
 def approx_flights_per_month(spark: SparkSession, folder: str) -> DataFrame:
