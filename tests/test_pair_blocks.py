@@ -7,6 +7,7 @@ default cuts only very large flights.
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
@@ -45,3 +46,22 @@ def test_blocks_bound_the_work_per_join_key(spark):
     pairs = cotravel.pair_join(m, m, block_size=3)
     assert pairs.count() == 45
     assert pairs.select("firstPassengerId", "secondPassengerId").distinct().count() == 45
+
+
+@pytest.mark.parametrize("block_size", [3, 2048])
+def test_pairs_of_busy_passengers_are_counted_with_their_companions(spark, monkeypatch, block_size):
+    # Made-up legs: passenger 0 is on all flights, twice on flight 3, with three others on each.
+    monkeypatch.setattr(cotravel, "BUSY_FLIGHTS", 5)
+    flights = {f: [0, 1 + f % 2, 3, 10 + f] for f in range(8)}
+    legs = [(p, f) for f, on in flights.items() for p in on] + [(0, 3)]
+    table = spark.createDataFrame(legs, "passengerId long, flightId long")
+    expected = Counter((a, b) for f, on in flights.items() for a in on for b in on for _ in range(2 if f == 3 and a == 0 else 1) if a < b)
+    pairs = cotravel.pair_counts(table, block_size)
+    assert {(a, b): n for a, b, n in pairs.collect()} == expected
+
+
+def test_pairs_are_not_shuffled_one_by_one(spark):
+    legs = spark.createDataFrame([(p, 1) for p in range(10)], "passengerId long, flightId long")
+    plan = cotravel.pair_counts(legs)._jdf.queryExecution().executedPlan().toString()
+    above_pairs = plan[: plan.index("Generate posexplode(others")]
+    assert "Exchange" not in above_pairs
