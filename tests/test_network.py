@@ -130,3 +130,15 @@ def test_nth_busiest_passenger(spark):
         [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (None, 1), (None, 2), (None, 3)], "passengerId long, flightId long"
     )
     assert [r.node for r in network.nth_busiest_passenger(legs, 2).collect()] == [2]
+
+
+def test_rank_settles_in_few_rounds(spark):
+    # A made-up chain of 40 passengers: scores travel along it slowly.
+    edges = [(k, k + 1, 3 + k % 4) for k in range(39)]
+    weights = np.zeros((40, 40))
+    for a, b, w in edges:
+        weights[a, b] = weights[b, a] = w
+    exact = np.linalg.solve(np.eye(40) - 0.85 * (weights / weights.sum(0)), np.full(40, 0.15 / 40))
+    ranked = graph.pagerank(spark.createDataFrame(edges, "src long, dst long, flights long"), "flights", max_rounds=50)
+    found = dict(ranked.select("node", "score").collect())
+    assert np.allclose([found[k] for k in range(40)], exact, rtol=1e-6)
