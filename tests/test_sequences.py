@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from contrail.plans import activity, reports
+from contrail.operators import sequences
+from contrail.plans import activity, history, reports
 from tests.conftest import legs_df
 
 BIG = 9_007_199_254_740_993  # no float holds this integer
@@ -24,3 +25,23 @@ def test_hot_passenger_is_cut_into_slices(spark):
     assert [(r.seq, r.flightId) for r in numbered.collect()] == [(i + 1, i) for i in range(8000)]
     runs = {r.passengerId: r.longestRun for r in reports.longest_run_outside_uk(legs).collect()}
     assert runs[1] == 2 and runs[2] == 4 and len(runs) == 501
+
+
+def test_chains_go_on_across_slices(spark, monkeypatch):
+    # Made-up legs: three connecting ones, a break, and two more; the ids lie in different blocks.
+    legs = legs_df(
+        spark,
+        "1,1,uk,fr,2017-03-01 | 1,5000,fr,it,2017-03-01 | 1,5001,it,es,2017-03-02 | 1,9000,fr,de,2017-03-02 | 1,9001,de,pl,2017-03-03 | 2,1,uk,fr,2017-03-01",
+    )
+    whole = sorted(tuple(r) for r in history.journeys(legs).collect())
+    monkeypatch.setattr(sequences, "BUSY_LEGS", 2)
+    assert sorted(tuple(r) for r in history.journeys(legs).collect()) == whole
+    assert [r[:3] for r in whole] == [(1, 1, 3), (1, 2, 2), (2, 1, 1)]
+
+
+def test_only_busy_passengers_are_cut(spark, monkeypatch):
+    legs = legs_df(spark, "1,1,uk,fr,2017-03-01 | 1,2,fr,it,2017-03-02 | 1,3,fr,it,2017-03-03 | 2,1,uk,fr,2017-03-01 | 2,2,fr,it,2017-03-02")
+    slices = lambda: sequences._sliced(legs, "passengerId").select("_slice").distinct().count()
+    assert slices() == 2
+    monkeypatch.setattr(sequences, "BUSY_LEGS", 2)
+    assert slices() == 4
