@@ -17,6 +17,7 @@ from contrail.functions import month_of
 from contrail.operators import cotravel
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
+COUNTED_ROWS = 2_000_000  # leg rows whose passengers are counted at once
 
 
 def approx_flights_per_month(legs: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -37,26 +38,33 @@ def approx_flights_per_month(legs: DataFrame, rsd: float = 0.01) -> DataFrame:
 _HEAVY = T.StructType([T.StructField("passengerId", T.LongType()), T.StructField("rows", T.LongType())])
 
 
-def _frequent_in_partition(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.DataFrame]:
-    counts: pd.Series | None = None
-    seen = 0
-    for pdf in batches:
-        seen += len(pdf)
-        vc = pdf["passengerId"].value_counts()
-        counts = vc if counts is None else counts.add(vc, fill_value=0)
-    if counts is None:
-        return
-    kept = counts[counts > share * seen]
-    yield pd.DataFrame({"passengerId": kept.index.to_numpy(np.int64), "rows": kept.to_numpy(np.int64)})
+def _frequent_in_blocks(batches: Iterator[pd.DataFrame], share: float) -> Iterator[pd.DataFrame]:
+    held: list[np.ndarray] = []
+
+    def frequent() -> pd.DataFrame:
+        ids, counts = np.unique(np.concatenate(held), return_counts=True)
+        kept = counts > share * counts.sum()
+        held.clear()
+        return pd.DataFrame({"passengerId": ids[kept], "rows": counts[kept]})
+
+    size = 0
+    for batch in batches:
+        held.append(batch["passengerId"].to_numpy(np.int64))
+        size += len(batch)
+        if size >= COUNTED_ROWS:
+            yield frequent()
+            size = 0
+    if size:
+        yield frequent()
 
 
 def approx_heavy_fliers(legs: DataFrame, share: float = 0.001, slack: float = 0.00005) -> DataFrame:
     """Passengers with at least ``share`` of all leg rows, with an estimate of their rows.
 
-    Each partition counts its passenger ids and keeps only those above
-    ``slack`` of the partition's rows, so at most ``1 / slack`` ids per
-    partition are shuffled.  Dropping those loses at most ``slack * N`` rows
-    per id over all partitions, so an estimate is low by at most
+    Rows are counted in blocks of about ``COUNTED_ROWS`` within a partition,
+    and a block keeps only the ids above ``slack`` of its rows, so at most
+    ``1 / slack`` ids per block are shuffled.  Dropping the others loses at most
+    ``slack * N`` rows per id over all blocks, so an estimate is low by at most
     ``slack * N``; ids are kept when the estimate reaches
     ``share - slack``.  Every id with ``share * N`` rows is returned and none
     with fewer than ``(share - 2 * slack) * N``.  N, the number of leg rows,
@@ -66,7 +74,7 @@ def approx_heavy_fliers(legs: DataFrame, share: float = 0.001, slack: float = 0.
     local = (
         legs.where(F.col("passengerId").isNotNull())
         .select("passengerId")
-        .mapInPandas(lambda it: _frequent_in_partition(it, slack), _HEAVY)
+        .mapInPandas(lambda it: _frequent_in_blocks(it, slack), _HEAVY)
     )
     return (
         local.groupBy("passengerId")

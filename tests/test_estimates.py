@@ -6,10 +6,11 @@ import collections
 import math
 import os
 
+import pandas as pd
 import pytest
 
 from contrail import jobs
-from contrail.plans import reference_sql
+from contrail.plans import estimates, reference_sql
 from tests.oracle import duckdb_rows
 
 
@@ -72,3 +73,10 @@ def test_sample_legs(spark, folder):
     assert abs(len(first) - 0.01 * total) <= 5 * math.sqrt(0.0099 * total)
     everything = collections.Counter(tuple(r) for r in legs.collect())
     assert not collections.Counter(first) - everything
+
+
+def test_heavy_fliers_are_counted_block_by_block(monkeypatch):
+    monkeypatch.setattr(estimates, "COUNTED_ROWS", 100)
+    batches = [pd.DataFrame({"passengerId": [7] * 20 + list(range(100 * k, 100 * k + 30))}) for k in range(1, 7)]
+    blocks = list(estimates._frequent_in_blocks(iter(batches), 0.1))
+    assert [block.to_numpy().tolist() for block in blocks] == [[[7, 40]]] * 3
