@@ -142,3 +142,12 @@ def test_rank_settles_in_few_rounds(spark):
     ranked = graph.pagerank(spark.createDataFrame(edges, "src long, dst long, flights long"), "flights", max_rounds=50)
     found = dict(ranked.select("node", "score").collect())
     assert np.allclose([found[k] for k in range(40)], exact, rtol=1e-6)
+
+
+def test_few_edges_keep_the_groups_of_many_links(spark):
+    links = [(node, other) for node in range(100, 150) for other in range(10)] + [(7, 5), (200, 199), (201, 200)]
+    table = spark.createDataFrame(links, "node long, other long")
+    edges = graph.few_edges(table, "node", "other")
+    assert edges.count() == 50 + 9 + 3
+    got = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert got == dict.fromkeys([*range(10), *range(100, 150)], 0) | dict.fromkeys([199, 200, 201], 199)
