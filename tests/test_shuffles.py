@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from contrail import schemas, session
+from contrail.operators import cotravel
 from contrail.sources import tables
 
 
@@ -18,6 +19,7 @@ def test_shuffle_parts_grow_with_the_table(spark, scratch, monkeypatch):
         assert before < session.shuffle_parts(spark) == 30
         plan = found.groupBy("passengerId").count()._jdf.queryExecution().executedPlan().toString()
         assert "Exchange hashpartitioning(passengerId" in plan and ", 30)" in plan
+        assert cotravel.pair_counts(found).rdd.getNumPartitions() == 30 * cotravel.PAIR_PARTS
         monkeypatch.setattr(session, "ROWS_PER_PART", 1000)
         tables.legs(spark, scratch)
         assert session.shuffle_parts(spark) == 30  # a smaller table leaves it as it is
