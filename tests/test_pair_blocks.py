@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from contrail.functions import strictly_between
@@ -65,3 +66,30 @@ def test_pairs_are_not_shuffled_one_by_one(spark):
     plan = cotravel.pair_counts(legs)._jdf.queryExecution().executedPlan().toString()
     above_pairs = plan[: plan.index("Generate posexplode(others")]
     assert "Exchange" not in above_pairs
+
+
+def test_pairs_are_counted_where_their_lists_meet(spark):
+    # Made-up legs: 1 and 2 share three flights, 3 only one with them.
+    legs = spark.createDataFrame([(p, f) for f in range(3) for p in (1, 2)] + [(3, 0)], "passengerId long, flightId long")
+    pairs = cotravel.pair_counts(legs, least=3)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 3)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Exchange")]  # no table of single pairs is kept
+
+
+@pytest.mark.parametrize("at_once", [1, 4, 1000])
+@pytest.mark.parametrize("apart", [1, 2**61])
+def test_lists_of_one_passenger_may_go_on_in_the_next_batch(monkeypatch, at_once, apart):
+    monkeypatch.setattr(cotravel, "PAIRS_AT_ONCE", at_once)
+    rows = [(1, 1, [2, 3], None), (1, 2, [3], [3]), (1, 1, [2], None), (2, 1, [3], None), (3, 1, [-1, 2, 2], None)]
+    expected: Counter = Counter()
+    batches = []
+    for one, one_rows, others, other_rows in rows:
+        others = [o * apart for o in others]
+        for k, other in enumerate(others):
+            expected[one, other] += one_rows * (other_rows[k] if other_rows else 1)
+        columns = [pa.array([one]), pa.array([one_rows]), pa.array([others]), pa.array([other_rows], pa.list_(pa.int64()))]
+        batches.append(pa.RecordBatch.from_arrays(columns, ["one", "one_rows", "others", "other_rows"]))
+    found = [row for batch in cotravel._count_lists(1, 0)(iter(batches)) for row in batch.to_pylist()]
+    assert {(r["one"], other): n for r in found for other, n in zip(r["others"], r["totals"])} == expected
+    assert sum(len(r["others"]) for r in found) == len(expected)
