@@ -44,15 +44,11 @@ def _before(legs: DataFrame, cutoff: dt.date | str | None) -> DataFrame:
     return legs.where(F.col("date").isNull() | (F.col("date") < F.lit(_as_date(cutoff))))
 
 
-def _ties(pairs: DataFrame, min_flights: int) -> DataFrame:
-    return pairs.where(F.col("totalFlightsTogether") >= min_flights).select(
-        F.col("firstPassengerId").alias("src"), F.col("secondPassengerId").alias("dst")
-    )
-
-
 def co_travel_edges_before(legs: DataFrame, cutoff: dt.date | str | None, min_flights: int = 1) -> DataFrame:
     """Pairs (src < dst) with at least ``min_flights`` row pairings on legs before ``cutoff``."""
-    return _ties(cotravel.pair_counts(_before(legs, cutoff)), min_flights)
+    return cotravel.pair_counts(_before(legs, cutoff), least=min_flights).select(
+        F.col("firstPassengerId").alias("src"), F.col("secondPassengerId").alias("dst")
+    )
 
 
 WEDGE_BLOCK = 2048
@@ -129,8 +125,8 @@ def predict_first_meetings(
     that share any flight in the history are left out.
     """
     keys = ["firstPassengerId", "secondPassengerId"]
-    pairs = graph.checkpointed(cotravel.pair_counts(_before(legs, cutoff)))
-    return resource_allocation(_ties(pairs, min_flights), threshold).join(pairs.select(keys), keys, "left_anti")
+    found = graph.checkpointed(resource_allocation(co_travel_edges_before(legs, cutoff, min_flights), threshold))
+    return found.join(cotravel.flown_together(found.select(keys), _before(legs, cutoff)), keys, "left_anti")
 
 
 def first_meetings(legs: DataFrame, month_start: dt.date | str) -> DataFrame:

@@ -14,7 +14,7 @@ import pytest
 
 from contrail.functions import strictly_between
 from contrail.operators import cotravel
-from contrail.plans import reference_sql, reports
+from contrail.plans import companions, reference_sql, reports
 from contrail.sources import tables
 from tests.oracle import differences
 
@@ -93,3 +93,16 @@ def test_lists_of_one_passenger_may_go_on_in_the_next_batch(monkeypatch, at_once
     found = [row for batch in cotravel._count_lists(1, 0)(iter(batches)) for row in batch.to_pylist()]
     assert {(r["one"], other): n for r in found for other, n in zip(r["others"], r["totals"])} == expected
     assert sum(len(r["others"]) for r in found) == len(expected)
+
+
+def test_pairs_are_looked_up_on_the_flights_of_one_of_them(spark):
+    # Made-up legs: 1 is on all flights, 2 and 3 meet only 1, and 5 has none.
+    legs = spark.createDataFrame([(1, f) for f in range(4)] + [(2, 0), (3, 1), (3, 1), (4, None)], "passengerId long, flightId long")
+    sought = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 3), (1, 4), (1, 5)], "a long, b long")
+    assert sorted(map(tuple, cotravel.flown_together(sought, legs).collect())) == [(1, 2), (1, 3)]
+
+
+def test_top_companion_forms_no_table_of_pairs_that_share_one_flight(spark):
+    # Made-up legs: 2 and 3 share two flights; 1 and 4 share at most one with anyone.
+    legs = spark.createDataFrame([(1, 0), (2, 0), (3, 0), (2, 1), (3, 1), (4, 1), (5, 2)], "passengerId long, flightId long")
+    assert sorted(map(tuple, companions.top_companion(legs).collect())) == [(1, 2, 1), (2, 3, 2), (3, 2, 2), (4, 2, 1)]
